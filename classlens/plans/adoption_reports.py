@@ -56,6 +56,11 @@ def adoptions_with_institute(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.adoptions_with_institute(report, registry)
 
 
+def correct_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All adoption rows with known wrong ISBNs replaced by the right ones."""
+    return corrected_adoptions(Tables(spark, data_dir))
+
+
 def tracked_adoption_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption rows of the tracked ISBNs of 2024/25, after ISBN correction."""
     return tracked_rows(Tables(spark, data_dir))
@@ -175,6 +180,8 @@ SELECT rp.*, p.school_year AS parent_school_year, p.geo_area AS parent_geo_area,
        p.website AS parent_website, p.sector AS parent_sector
 FROM report rp LEFT JOIN reg202425 p ON rp.institute_code = p.school_code"""
 
+CORRECT_ISBNS_SQL = with_ctes(CORRECTED) + "SELECT * FROM ca"
+
 TRACKED_ADOPTION_ROWS_SQL = with_ctes(CORRECTED, _TRACKED) + "SELECT * FROM tracked"
 
 PRIMARY_REGISTRY_SQL = with_ctes(REGISTRY_2024) + """

@@ -154,3 +154,12 @@ FIND_ANOMALIES_SQL = with_ctes(DECODED, RATIOS, COHORT, CHANGES, _FLAGGED) + "SE
 FLAG_REASON_COUNTS_SQL = with_ctes(DECODED, RATIOS, COHORT, CHANGES, _FLAGGED) + """
 SELECT school_year, quality_flag, count(*) AS n_rows, count(DISTINCT school_code) AS n_schools
 FROM checked GROUP BY school_year, quality_flag"""
+
+SCHOOL_SERIES_SQL = _BASE + """
+SELECT school_code,
+       list(school_year ORDER BY school_year, students, participants) AS years,
+       list(ratio ORDER BY school_year, students, participants) AS ratios,
+       list(students ORDER BY school_year, students, participants) AS students,
+       list(participants ORDER BY school_year, students, participants) AS participants
+FROM ratios WHERE school_code IN (SELECT school_code FROM cohort)
+GROUP BY school_code"""

@@ -107,6 +107,8 @@ SELECT 'NO', school_year, count(*) FROM summary WHERE geo_area IS NULL GROUP BY
 UNION ALL
 SELECT 'TOTALE', school_year, count(*) FROM summary GROUP BY school_year"""
 
+INGESTED_ENROLMENT_SQL = with_ctes(DECODED) + "SELECT * FROM enr"
+
 PARTICIPATION_RATIOS_SQL = with_ctes(DECODED, RATIOS) + "SELECT * FROM ratios"
 
 MEAN_PARTICIPANTS_SQL = with_ctes(DECODED) + """
