@@ -54,12 +54,22 @@ def attach_school(adoptions: DataFrame, schools: DataFrame, how: str = "left") -
 
 
 def _classes_report(pairs: DataFrame, with_institute: bool) -> DataFrame:
+    """Count pairs per report key; non-key columns take their smallest value.
+
+    Counting first by the keys plus the non-key columns runs as a hash aggregation combined
+    map-side, so a hot title or school costs one partial row per task. The string minimum,
+    which Spark can only compute with a sort-based aggregation, then runs over those distinct
+    groups instead of over every adoption row.
+    """
     keyed = pairs.drop("school_code").withColumnRenamed("reg_school_code", "school_code")
-    aggs = [F.count(F.lit(1)).alias("classes"), F.min("province").alias("province")]
-    if with_institute:
-        aggs.append(F.min("institute_code").alias("institute_code"))
+    extra = ["province"] + (["institute_code"] if with_institute else [])
+    counted = keyed.groupBy(*REPORT_KEYS, *extra).agg(F.count(F.lit(1)).alias("_n"))
     columns = SELECTED_COLUMNS if with_institute else PRIMARY_COLUMNS
-    return keyed.groupBy(*REPORT_KEYS).agg(*aggs).select(*columns)
+    return (
+        counted.groupBy(*REPORT_KEYS)
+        .agg(F.sum("_n").alias("classes"), *[F.min(c).alias(c) for c in extra])
+        .select(*columns)
+    )
 
 
 def order_by_classes(report: DataFrame) -> DataFrame:
