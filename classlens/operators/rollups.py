@@ -19,9 +19,13 @@ from classlens.operators.reports import (
     registry_of_year,
 )
 
-# Relative standard deviation of the distinct-count sketches; 2% keeps the error of every
-# group well inside 5% and the sketch at a few kilobytes per group.
-DISTINCT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketches. At 1% the sketch has 16,384
+# registers (about 13 kB per group): small groups are counted exactly by linear counting and
+# large ones stay five standard deviations inside a 5% error.
+DISTINCT_RSD = 0.01
+# Groups whose estimate is below this are recounted exactly: a sketch register collision
+# within a handful of values is already an error of several percent.
+EXACT_BELOW = 1_000
 # Accuracy of the quantile sketches (rank error 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -172,12 +176,44 @@ def alternative_coverage_by_region(schools: DataFrame) -> DataFrame:
     )
 
 
+def approx_distinct(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """Distinct non-NULL ``column`` values per group, estimated with an exact fallback.
+
+    Every group gets a HyperLogLog++ estimate from one map-side combined aggregation. Groups
+    estimated below ``EXACT_BELOW`` are then counted exactly over their own rows only (a
+    semi join on the small groups' keys, NULL keys matching NULL), so the large and hot
+    groups never enter the exact pass and every reported value stays within the error bound.
+    """
+    estimates = df.groupBy(*keys).agg(
+        F.approx_count_distinct(column, DISTINCT_RSD).alias("_approx")
+    )
+    small = estimates.where(F.col("_approx") < EXACT_BELOW).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys]
+    )
+    match = None
+    for k in keys:
+        cond = df[k].eqNullSafe(small[f"_k_{k}"])
+        match = cond if match is None else match & cond
+    exact = (
+        df.join(small, match, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct(column).alias("_exact"))
+        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
+    )
+    match = None
+    for k in keys:
+        cond = estimates[k].eqNullSafe(exact[f"_e_{k}"])
+        match = cond if match is None else match & cond
+    return estimates.join(exact, match, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias(alias)
+    )
+
+
 def approx_schools_per_isbn(adoptions: DataFrame) -> DataFrame:
-    """Estimated distinct schools per edition and ISBN (HyperLogLog++ sketches)."""
-    return adoptions.groupBy("edition", "isbn").agg(
-        F.approx_count_distinct("school_code", DISTINCT_RSD).cast("double").alias(
-            "approx_schools"
-        )
+    """Estimated distinct schools per edition and ISBN."""
+    return approx_distinct(
+        adoptions.select("edition", "isbn", "school_code"), ["edition", "isbn"], "school_code",
+        "approx_schools",
     )
 
 
@@ -209,7 +245,5 @@ def approx_distinct_titles_by_region(adoptions: DataFrame, registry: DataFrame)
         places,
         (F.col("edition") == F.col("_r_year")) & (F.col("school_code") == F.col("_r_code")),
         "left",
-    )
-    return pairs.groupBy("edition", "region").agg(
-        F.approx_count_distinct("title", DISTINCT_RSD).cast("double").alias("approx_titles")
-    )
+    ).select("edition", "region", "title")
+    return approx_distinct(pairs, ["edition", "region"], "title", "approx_titles")
