@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL used to test the queries.
+"""Shared pieces of the DuckDB SQL that states what the queries return, used in tests.
 
 Each query module keeps the SQL that states its result as a top-level constant built from
 these common table expressions; the SQL runs over views named after the extract tables.
