@@ -16,4 +16,6 @@ Layout:
   restatement merge.
 """
 
-__all__ = ["config"]
+__version__ = "0.1.0"
+
+__all__ = ["config", "__version__"]

@@ -2,7 +2,8 @@
 
 Jobs write below the shared folder named by the session's checkpoint directory
 (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``), which a cluster points at
-storage every executor reaches. Each input folder gets its own subfolder, so runs over
+storage every executor reaches; without one, a folder below the SQL warehouse directory is
+used. Each input folder gets its own subfolder, so runs over
 different data never mix.
 """
 
@@ -12,21 +13,32 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from classlens import __version__
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory; jobs refuse to run without one."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder jobs write below.
+
+    This is the configured ``spark.checkpoint.dir`` itself (not the per-context folder
+    Spark creates inside it), so a restarted application finds its load logs, versions and
+    stream checkpoints again. Without that setting the context's checkpoint directory is
+    used, and without either a ``_checkpoints`` folder below the SQL warehouse directory
+    becomes the checkpoint directory.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder "
-            "before running jobs that write tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A folder for ``job``'s tables over the extracts in ``data_dir``."""
+    """A folder for ``job``'s tables over the extracts in ``data_dir``.
+
+    The path carries the library version, so stream state and logs written by a different
+    version of a plan are never resumed by this one.
+    """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/classlens/{key}/{job}"
+    return f"{shared_dir(spark)}/classlens/{__version__}/{key}/{job}"
