@@ -1,8 +1,9 @@
 """Reading the published CSV extracts.
 
 Every value is read as text with a fixed schema: ``escape='"'`` keeps doubled quotes inside
-a field, ``multiLine`` keeps quoted newlines in one row, and ``FAILFAST`` rejects rows with
-too few or too many fields. Empty fields read as ``''``, as the extracts mean them. Files
+a field, ``multiLine`` keeps quoted newlines in one row, leading and trailing spaces are
+kept (they distinguish labels), and ``FAILFAST`` rejects rows with too few or too many
+fields. Empty fields read as ``''``, as the extracts mean them. Files
 ending in ``.gz`` are decompressed by suffix. Multi-line parsing reads each file in one
 task; callers with large single-line files can turn it off to split files across tasks.
 
@@ -52,6 +53,8 @@ def scan_csv(
         mode="FAILFAST",
         encoding=encoding,
         inferSchema=False,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
     if schema is not None:
         reader = reader.schema(schema)
