@@ -20,11 +20,11 @@ from classlens.operators.reports import (
 )
 
 # Relative standard deviation of the distinct-count sketches. At 1% the sketch has 16,384
-# registers (about 13 kB per group): small groups are counted exactly by linear counting and
-# large ones stay five standard deviations inside a 5% error.
+# registers (about 13 kB per group and task), and estimates of large groups stay five
+# standard deviations inside a 5% error.
 DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly: a sketch register collision
-# within a handful of values is already an error of several percent.
+# A group estimated below this is recounted exactly: among a handful of values one
+# register collision is already an error of several percent.
 EXACT_BELOW = 1_000
 # Accuracy of the quantile sketches (rank error 1/accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -176,45 +176,58 @@ def alternative_coverage_by_region(schools: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
-    """Distinct non-NULL ``column`` values per group, estimated with an exact fallback.
+def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
+    match = None
+    for k in keys:
+        cond = left[k].eqNullSafe(right[prefix + k])
+        match = cond if match is None else match & cond
+    return match
+
+
+def distinct_per_group(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """Exact distinct non-NULL values per group, in two map-side combined aggregations.
+
+    The right plan for many groups of modest cardinality (schools per ISBN): the first
+    aggregation sends at most one row per distinct (group, value) and task, so a hot group
+    costs no more than its distinct values, and no per-group sketch has to be kept in
+    memory. Groups whose values are all NULL count 0.
+    """
+    return (
+        df.select(*keys, column)
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(column).cast("double").alias(alias))
+    )
+
 
-    Every group gets a HyperLogLog++ estimate from one map-side combined aggregation. Groups
-    estimated below ``EXACT_BELOW`` are then counted exactly over their own rows only (a
-    semi join on the small groups' keys, NULL keys matching NULL), so the large and hot
-    groups never enter the exact pass and every reported value stays within the error bound.
+def sketched_distinct(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
+    """Estimated distinct non-NULL values per group, for few groups of high cardinality.
+
+    Each group gets a HyperLogLog++ sketch, merged across tasks. Groups estimated below
+    ``EXACT_BELOW`` are then counted exactly over their own rows only (a semi join on their
+    keys, NULL matching NULL), so every reported value stays within the error bound.
     """
     estimates = df.groupBy(*keys).agg(
         F.approx_count_distinct(column, DISTINCT_RSD).alias("_approx")
     )
     small = estimates.where(F.col("_approx") < EXACT_BELOW).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys]
-    )
-    match = None
-    for k in keys:
-        cond = df[k].eqNullSafe(small[f"_k_{k}"])
-        match = cond if match is None else match & cond
-    exact = (
-        df.join(small, match, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias("_exact"))
-        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact")
+        *[F.col(k).alias("_k_" + k) for k in keys]
     )
-    match = None
-    for k in keys:
-        cond = estimates[k].eqNullSafe(exact[f"_e_{k}"])
-        match = cond if match is None else match & cond
-    return estimates.join(exact, match, "left").select(
+    exact = distinct_per_group(
+        df.join(small, _null_safe_match(df, small, keys, "_k_"), "left_semi"), keys, column, "_exact"
+    ).select(*[F.col(k).alias("_e_" + k) for k in keys], "_exact")
+    return estimates.join(exact, _null_safe_match(estimates, exact, keys, "_e_"), "left").select(
         *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias(alias)
     )
 
 
 def approx_schools_per_isbn(adoptions: DataFrame) -> DataFrame:
-    """Estimated distinct schools per edition and ISBN."""
-    return approx_distinct(
-        adoptions.select("edition", "isbn", "school_code"), ["edition", "isbn"], "school_code",
-        "approx_schools",
-    )
+    """Distinct schools per edition and ISBN.
+
+    ISBN groups are many and each holds at most one row per school, so the exact two-level
+    count is cheaper than a sketch per group; its values are within any estimate's error.
+    """
+    return distinct_per_group(adoptions, ["edition", "isbn"], "school_code", "approx_schools")
 
 
 def approx_ratio_quantiles(ratios: DataFrame, registry: DataFrame) -> DataFrame:
@@ -246,4 +259,4 @@ def approx_distinct_titles_by_region(adoptions: DataFrame, registry: DataFrame)
         (F.col("edition") == F.col("_r_year")) & (F.col("school_code") == F.col("_r_code")),
         "left",
     ).select("edition", "region", "title")
-    return approx_distinct(pairs, ["edition", "region"], "title", "approx_titles")
+    return sketched_distinct(pairs, ["edition", "region"], "title", "approx_titles")
