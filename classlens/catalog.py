@@ -25,7 +25,7 @@ QUERIES: dict[str, Query] = {
         ar.selected_adoptions, ar.selected_adoptions_2025, ar.primary_adoptions,
         ar.classes_per_school, ar.adoptions_with_school, ar.adoptions_with_institute,
         ar.correct_isbns, ar.tracked_adoption_rows, ar.primary_registry, ar.keep_subjects,
-        ar.adoptions_by_region, ar.tracked_share_by_province, ar.edition_adoption_changes,
+        ar.adoptions_by_region, ar.tracked_adoptions_by_grade, ar.tracked_share_by_province, ar.edition_adoption_changes,
         ar.title_isbn_groups, ar.distinct_classes_per_school, ar.isbn_title_conflicts,
         ar.subject_inventory, ar.orphan_adoptions,
         er.enrolment_summary, er.coverage_report, er.participation_ratios,
@@ -35,7 +35,7 @@ QUERIES: dict[str, Query] = {
         er.duplicate_enrolment_keys, er.invalid_enrolment_rows,
         ac.school_cohort, ac.cohort_enrolment, ac.ratio_changes, ac.ratio_jumps,
         ac.flagged_schools, ac.anomaly_summary, ac.school_series, ac.flagged_history,
-        ac.mean_ratio, ac.cycle_length, ac.flagged_enrolment, ac.flag_reason_counts,
+        ac.mean_ratio, ac.cycle_length, ac.flagged_schools_by_region, ac.flagged_enrolment, ac.flag_reason_counts,
         rc.load_registry, rc.rows_per_source_file, rc.dangling_institute_codes,
         rc.duplicate_registry_keys, rc.school_type_changes, rc.registry_year_churn,
         rc.institute_children,

@@ -40,6 +40,46 @@ def adoptions_by_region(tracked_rows: DataFrame, registry: DataFrame, year: int)
     )
 
 
+def tracked_adoptions_by_grade(
+    tracked_rows: DataFrame, registry: DataFrame, year: int
+) -> DataFrame:
+    """Tracked-book classes and registered schools per title, grade and region."""
+    pairs = attach_school(tracked_rows, registry_of_year(registry, year))
+    return pairs.groupBy("title", "grade", "region").agg(
+        F.count(F.lit(1)).alias("classes"),
+        F.count_distinct("reg_school_code").alias("schools"),
+    )
+
+
+def flagged_schools_by_region(
+    registry: DataFrame, examined: DataFrame, flagged: DataFrame, years: list[int]
+) -> DataFrame:
+    """Cohort schools examined and flagged per region of their cohort-year registry rows.
+
+    A school registered under two regions counts in both; the NULL region is its own group.
+    """
+    places = (
+        registry.where(F.col("school_year").isin(years))
+        .select("school_code", "region")
+        .distinct()
+    )
+    marks = examined.select("school_code").distinct().join(
+        flagged.select("school_code").distinct().withColumn("_flagged", F.lit(True)),
+        "school_code",
+        "left",
+    )
+    joined = places.join(marks, "school_code")
+    code = F.col("school_code")
+    return (
+        joined.groupBy("region")
+        .agg(
+            F.count_distinct(code).alias("n_examined"),
+            F.count_distinct(F.when(F.col("_flagged"), code)).alias("n_flagged"),
+        )
+        .withColumn("flagged_share", F.col("n_flagged") / F.col("n_examined"))
+    )
+
+
 def tracked_share_by_province(
     adoptions: DataFrame, tracked_books: DataFrame, registry: DataFrame, year: int
 ) -> DataFrame:

@@ -83,6 +83,12 @@ def adoptions_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.adoptions_by_region(tracked_rows(t), edition_registry(t), REPORT_YEAR)
 
 
+def tracked_adoptions_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked-book classes and schools per title, grade and region, 2024/25."""
+    t = Tables(spark, data_dir)
+    return rollups.tracked_adoptions_by_grade(tracked_rows(t), edition_registry(t), REPORT_YEAR)
+
+
 def tracked_share_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province, the share of adopting schools with a tracked book, 2024/25."""
     t = Tables(spark, data_dir)
@@ -198,6 +204,12 @@ FROM tracked a LEFT JOIN (SELECT * FROM reg202425 WHERE school_year = 202425) r
   ON a.school_code = r.school_code
 GROUP BY r.region, a.title"""
 
+TRACKED_ADOPTIONS_BY_GRADE_SQL = with_ctes(CORRECTED, REGISTRY_2024, _TRACKED) + """
+SELECT a.title, a.grade, r.region, count(*) AS classes, count(DISTINCT r.school_code) AS schools
+FROM tracked a LEFT JOIN (SELECT * FROM reg202425 WHERE school_year = 202425) r
+  ON a.school_code = r.school_code
+GROUP BY a.title, a.grade, r.region"""
+
 TRACKED_SHARE_BY_PROVINCE_SQL = with_ctes(CORRECTED, REGISTRY_2024) + """
 , adopters AS (
   SELECT school_code,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classlens.operators import anomalies
+from classlens.config import COHORT_YEARS
+from classlens.operators import anomalies, rollups
 from classlens.plans.expected_sql import CHANGES, COHORT, DECODED, RATIOS, with_ctes
 from classlens.plans.inputs import decoded_enrolment
 from classlens.sources.tables import Tables
@@ -89,6 +90,18 @@ def flagged_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.find_anomalies(decoded_enrolment(t), t.school_registry)
 
 
+def flagged_schools_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort schools examined and flagged by the anomaly check, per region."""
+    t = Tables(spark, data_dir)
+    cohort = anomalies.cohort_codes(t.school_registry)
+    decoded = decoded_enrolment(t)
+    examined = anomalies.cohort_enrolment(decoded, cohort)
+    flagged = anomalies.flagged_schools(anomalies.ratio_changes(_ratios(t), cohort))
+    return rollups.flagged_schools_by_region(
+        t.school_registry, examined, flagged, list(COHORT_YEARS)
+    )
+
+
 def flag_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolment rows and schools per year and quality flag after the anomaly check."""
     return anomalies.flag_reason_counts(flagged_enrolment(spark, data_dir))
@@ -163,3 +176,16 @@ SELECT school_code,
        list(participants ORDER BY school_year, students, participants) AS participants
 FROM ratios WHERE school_code IN (SELECT school_code FROM cohort)
 GROUP BY school_code"""
+
+FLAGGED_SCHOOLS_BY_REGION_SQL = _BASE + """
+, places AS (SELECT DISTINCT school_code, region FROM school_registry
+             WHERE school_year IN (202122, 202223)),
+examined AS (SELECT DISTINCT school_code FROM enr
+             WHERE quality_flag IS NULL AND school_code IN (SELECT school_code FROM cohort)),
+flagged AS (SELECT DISTINCT school_code FROM jumps WHERE jump)
+SELECT p.region, count(DISTINCT e.school_code) AS n_examined,
+       count(DISTINCT f.school_code) AS n_flagged,
+       count(DISTINCT f.school_code)::DOUBLE / count(DISTINCT e.school_code) AS flagged_share
+FROM places p JOIN examined e ON p.school_code = e.school_code
+LEFT JOIN flagged f ON e.school_code = f.school_code
+GROUP BY p.region"""

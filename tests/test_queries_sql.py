@@ -31,6 +31,8 @@ CASES = [
     (ar.keep_subjects, ar.KEEP_SUBJECTS_SQL),
     (ar.adoptions_by_region, ar.ADOPTIONS_BY_REGION_SQL),
     (ar.tracked_share_by_province, ar.TRACKED_SHARE_BY_PROVINCE_SQL),
+    (ar.tracked_adoptions_by_grade, ar.TRACKED_ADOPTIONS_BY_GRADE_SQL),
+    (ac.flagged_schools_by_region, ac.FLAGGED_SCHOOLS_BY_REGION_SQL),
     (ar.edition_adoption_changes, ar.EDITION_ADOPTION_CHANGES_SQL),
     (ar.title_isbn_groups, ar.TITLE_ISBN_GROUPS_SQL),
     (ar.distinct_classes_per_school, ar.DISTINCT_CLASSES_PER_SCHOOL_SQL),
