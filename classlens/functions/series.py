@@ -25,12 +25,14 @@ def jump(change: Column, threshold: float) -> Column:
     return change.isNull() | (change > F.lit(threshold))
 
 
-def cycle_years(school_type: Column) -> Column:
+def cycle_years(school_type: Column, ignore_case: bool = False) -> Column:
     """Length of a school cycle from its type text: 3 for lower secondary and pre-school.
 
-    The test is case-sensitive lower-case substring matching; a NULL type gives 5.
+    By default the test is case-sensitive lower-case substring matching, so upper-case
+    registry types give 5; ``ignore_case`` lower-cases the type first. A NULL type gives 5.
     """
-    short = school_type.contains("primo grado") | school_type.contains("infanzia")
+    text = F.lower(school_type) if ignore_case else school_type
+    short = text.contains("primo grado") | text.contains("infanzia")
     return F.when(F.coalesce(short, F.lit(False)), F.lit(3)).otherwise(F.lit(5))
 
 

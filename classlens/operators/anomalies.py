@@ -170,10 +170,11 @@ def mean_participants(enrolment: DataFrame) -> DataFrame:
     )
 
 
-def cycle_length(cohort: DataFrame) -> DataFrame:
+def cycle_length(cohort: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Each cohort pair with the length of its school cycle."""
     return cohort.select(
-        "school_code", "school_type", cycle_years(F.col("school_type")).alias("cycle_years")
+        "school_code", "school_type",
+        cycle_years(F.col("school_type"), ignore_case).alias("cycle_years"),
     )
 
 

@@ -108,13 +108,17 @@ def adoptions_with_school(adoptions: DataFrame, registry: DataFrame, year: int)
     return attach_school(rows, registry_of_year(registry, year))
 
 
-def adoptions_with_institute(report: DataFrame, registry: DataFrame) -> DataFrame:
-    """Attach the parent institute's registry rows, of any year, to each report row.
-
-    There is no year condition, so a parent registered in several years (or twice in one)
-    multiplies the report row; report rows without a parent match are kept once.
+def adoptions_with_institute(
+    report: DataFrame, registry: DataFrame, year: int | None = None
+) -> DataFrame:
+    """Attach the parent institute's registry rows to each report row.
+
+    By default there is no year condition, so a parent registered in several years (or
+    twice in one) multiplies the report row; ``year`` keeps only the parent's rows of that
+    school year. Report rows without a parent match are kept once.
     """
-    parents = prefixed(registry.select(*REGISTRY_COLUMNS), "parent_")
+    parent_rows = registry if year is None else registry_of_year(registry, year)
+    parents = prefixed(parent_rows.select(*REGISTRY_COLUMNS), "parent_")
     return report.join(
         parents, report["institute_code"] == parents["parent_school_code"], "left"
     ).select(*report.columns, *parents.columns)

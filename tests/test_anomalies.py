@@ -160,3 +160,12 @@ def test_cycle_length_is_case_sensitive(spark):
     )
     got = {r.school_code: r.cycle_years for r in anomalies.cycle_length(cohort).collect()}
     assert got == {"A": 3, "B": 5, "C": 5, "D": 3}
+
+
+def test_cycle_length_can_ignore_case(spark):
+    cohort = spark.createDataFrame(
+        [("B", "SCUOLA INFANZIA"), ("E", "SCUOLA SECONDARIA DI PRIMO GRADO"), ("L", "LICEO")],
+        "school_code string, school_type string",
+    )
+    got = {r.school_code: r.cycle_years for r in anomalies.cycle_length(cohort, ignore_case=True).collect()}
+    assert got == {"B": 3, "E": 3, "L": 5}

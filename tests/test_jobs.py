@@ -105,3 +105,23 @@ def test_revision_merge_is_order_free_and_idempotent(spark, sf001, tmp_path):
     merged = enrolment_jobs.merge_revisions(spark, early, table)
     assert bag(merged.collect()) == expected
     assert bag(enrolment_jobs.merge_revisions(spark, raw, table).collect()) == expected
+
+
+def test_refresh_repairs_a_run_stopped_before_logging(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    full = bag(build(spark, t, str(tmp_path / "full"), EDITION_2024).collect())
+    wh = str(tmp_path / "stopped")
+    # A run that wrote some files' partitions and stopped before recording them.
+    registry, adoptions = editions.edition_rows(
+        t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes, EDITION_2024
+    )
+    some = adoptions.where(F.col("source_file").contains("montalba"))
+    from classlens.sources.sinks import write_partitions
+
+    write_partitions(some, editions.adoptions_path(wh), editions.PARTITIONS)
+    result = editions.refresh_edition(
+        spark, t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes, wh, EDITION_2024
+    )
+    assert bag(result.collect()) == full
+    log = spark.read.parquet(editions.load_log_path(wh))
+    assert log.count() == log.select("source_file").distinct().count() == len(full)

@@ -127,3 +127,11 @@ def test_keep_subjects_keeps_null_and_exact_labels(spark):
     result = keep_subjects(rows, kept)
     assert sorted(str(r.subject) for r in result.collect()) == ["ALT ", "None"]
     assert keep_subjects(result, kept).count() == result.count()
+
+
+def test_adoptions_with_institute_can_pin_the_parent_year(spark):
+    registry, _, tracked = example(spark)
+    report = reports.selected_adoptions(tracked, registry, YEAR)
+    pinned = reports.adoptions_with_institute(report, registry, year=YEAR)
+    assert pinned.count() == report.count()
+    assert pinned.where("parent_school_code = 'I1'").count() == 2
