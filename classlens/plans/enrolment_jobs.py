@@ -1,8 +1,9 @@
 """Enrolment jobs: load and decode the yearly extracts, audit the load, quarantine invalid
 rows, merge restatements and write the table with the anomaly check applied.
 
-Every job writes its result as a whole new table (or a new version) and reads it back, so a
-rerun replaces rather than appends, and a table is never overwritten while it is read.
+Every job writes its result as a new version of its table (see
+``classlens.sources.versions``) and reads it back, so a rerun replaces rather than appends,
+readers never see a half-written table, and nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from classlens.config import COHORT_YEARS, ENROLMENT_COLUMNS, JUMP_THRESHOLD
 from classlens.operators import anomalies, audits
 from classlens.operators.cleaning import decode_enrolment, latest_revisions
 from classlens.operators.cleaning import validate_enrolment as invalid_rows
-from classlens.schemas import ENROLMENT_TABLE, RAW_ENROLMENT, VERSION_LOG
-from classlens.sources.sinks import append_rows, read_stored, replace_table
+from pyspark.sql import types as T
+
+from classlens.schemas import ENROLMENT_TABLE, RAW_ENROLMENT
+from classlens.sources.versions import read_current, write_version
 from classlens.sources.storage import job_dir
 from classlens.sources.tables import Tables
 
@@ -24,19 +27,51 @@ REVISION_COLUMNS = [
 ]
 
 
+ENROLMENT_AUDIT = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("school_year", T.IntegerType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_censored", T.LongType()),
+        T.StructField("students", T.LongType()),
+        T.StructField("students_participant_censored", T.LongType()),
+    ]
+)
+
+QUARANTINE = T.StructType(
+    [
+        T.StructField("school_year", T.IntegerType()),
+        T.StructField("school_code", T.StringType()),
+        T.StructField("students", T.StringType()),
+        T.StructField("participants", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def enrolment_table(warehouse: str) -> str:
+    return f"{warehouse}/enrolment"
+
+
+def read_enrolment(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a decoded enrolment table."""
+    return read_current(spark, table, ENROLMENT_TABLE).select(*ENROLMENT_COLUMNS)
+
+
 def ingest(
     spark: SparkSession, raw_enrolment: DataFrame, source_files: DataFrame, warehouse: str
 ) -> DataFrame:
-    """Decode raw enrolment rows into ``<warehouse>/enrolment`` and audit the load.
+    """Decode raw enrolment rows into a new version of ``<warehouse>/enrolment``.
 
-    The table is partitioned by school year and replaced as a whole on every run. The
-    per-file audit, taken on the decoded rows before any anomaly flag, goes to
-    ``<warehouse>/enrolment_audit``.
+    The table is partitioned by school year; each run writes a whole new version, so a rerun
+    replaces the table and never doubles rows. The per-file audit, taken on the decoded rows
+    before any anomaly flag, becomes a new version of ``<warehouse>/enrolment_audit``.
     """
-    table = f"{warehouse}/enrolment"
-    replace_table(decode_enrolment(raw_enrolment), table, ["school_year"])
-    stored = read_stored(spark, table, ENROLMENT_TABLE).select(*ENROLMENT_COLUMNS)
-    replace_table(audits.enrolment_audit(stored, source_files), f"{warehouse}/enrolment_audit")
+    table = enrolment_table(warehouse)
+    write_version(spark, decode_enrolment(raw_enrolment), table, ["school_year"])
+    stored = read_enrolment(spark, table)
+    write_version(spark, audits.enrolment_audit(stored, source_files), f"{warehouse}/enrolment_audit")
     return stored
 
 
@@ -47,69 +82,44 @@ def check_anomalies(
     years=COHORT_YEARS,
     threshold: float = JUMP_THRESHOLD,
 ) -> DataFrame:
-    """Write the anomaly-checked enrolment table next to the loaded one.
+    """Write the anomaly-checked enrolment rows as a new version of a separate table.
 
-    The checked rows go to a new table, ``<warehouse>/enrolment_checked``, so the loaded
-    table (and its audit) stay as they were; running the check again gives the same table.
+    The checked rows go to ``<warehouse>/enrolment_checked``; the loaded table and its audit
+    stay as they were, and running the check again gives the same rows.
     """
-    loaded = read_stored(spark, f"{warehouse}/enrolment", ENROLMENT_TABLE).select(
-        *ENROLMENT_COLUMNS
-    )
-    checked_path = f"{warehouse}/enrolment_checked"
-    replace_table(
-        anomalies.find_anomalies(loaded, registry, years, threshold), checked_path, ["school_year"]
-    )
-    return read_stored(spark, checked_path, ENROLMENT_TABLE).select(*ENROLMENT_COLUMNS)
+    loaded = read_enrolment(spark, enrolment_table(warehouse))
+    checked = f"{warehouse}/enrolment_checked"
+    write_version(spark, anomalies.find_anomalies(loaded, registry, years, threshold), checked, ["school_year"])
+    return read_enrolment(spark, checked)
 
 
 def quarantine(spark: SparkSession, raw_enrolment: DataFrame, warehouse: str) -> DataFrame:
     """Write invalid enrolment rows with their reason, and their counts per file."""
-    path = f"{warehouse}/enrolment_quarantine"
-    replace_table(invalid_rows(raw_enrolment), path)
-    rows = spark.read.parquet(path)
+    table = f"{warehouse}/enrolment_quarantine"
+    write_version(spark, invalid_rows(raw_enrolment), table)
+    rows = read_current(spark, table, QUARANTINE)
     counts = rows.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
-    replace_table(counts, f"{warehouse}/enrolment_quarantine_counts")
-    return rows.select(
-        "school_year", "school_code", "students", "participants", "source_file", "reason"
-    )
-
-
-def current_version(spark: SparkSession, table: str) -> int | None:
-    """The latest committed version of a versioned table, or None before the first."""
-    log = read_stored(spark, f"{table}/_versions", VERSION_LOG)
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+    write_version(spark, counts, f"{warehouse}/enrolment_quarantine_counts")
+    return rows.select(*QUARANTINE.fieldNames())
 
 
-def read_version(spark: SparkSession, table: str, version: int | None) -> DataFrame:
-    """The rows of one version of a versioned revision table (empty before the first)."""
-    if version is None:
-        return spark.createDataFrame([], RAW_ENROLMENT)
-    return read_stored(spark, f"{table}/version={version}", RAW_ENROLMENT).select(
-        *REVISION_COLUMNS
-    )
+def read_revisions(spark: SparkSession, table: str) -> DataFrame:
+    """The current latest-counts table (empty before the first merge)."""
+    return read_current(spark, table, RAW_ENROLMENT).select(*REVISION_COLUMNS)
 
 
 def merge_revisions(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
     """Merge enrolment rows into the stored table so each school and year keeps its latest
     published counts.
 
-    The merge of stored and incoming rows is written as a new version and committed by
-    appending to the version log; a stop before the commit leaves the previous version
-    current. Merging the same rows again, or in another order, gives the same rows.
+    The merge of the current version and the incoming rows is written as a new version; a
+    stop before its commit leaves the previous version current. Merging the same rows
+    again, or in another order, gives the same rows.
     """
-    version = current_version(spark, table)
-    stored = read_version(spark, table, version)
+    stored = read_revisions(spark, table)
     merged = latest_revisions(stored.unionByName(incoming.select(*REVISION_COLUMNS)))
-    target = 0 if version is None else version + 1
-    replace_table(merged, f"{table}/version={target}", ["school_year"])
-    append_rows(
-        spark.range(1).select(
-            F.lit(target).alias("version"), F.current_timestamp().alias("committed_at")
-        ),
-        f"{table}/_versions",
-    )
-    return read_version(spark, table, target)
+    write_version(spark, merged, table, ["school_year"])
+    return read_revisions(spark, table)
 
 
 def ingest_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,3 @@ LOAD_LOG = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
-
-VERSION_LOG = T.StructType(
-    [T.StructField("version", T.IntegerType()), T.StructField("committed_at", T.TimestampType())]
-)

@@ -1,7 +1,8 @@
 """Writing and reading back the yearly tables.
 
-Tables are Parquet folders partitioned by their load keys. Rewrites use dynamic partition
-overwrite, so a job replaces exactly the partitions it produces and commits them only when
+Tables are Parquet folders partitioned by their load keys. Whole-table results are
+written as versions (``classlens.sources.versions``). Partition rewrites use dynamic
+partition overwrite, so a job replaces exactly the partitions it produces and commits them only when
 all its tasks have succeeded: a rerun after a failure at any point leaves one copy of each
 partition, and partitions of other editions or files are never touched.
 """
@@ -25,14 +26,6 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a small log table."""
     df.write.mode("append").parquet(path)

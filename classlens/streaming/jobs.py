@@ -12,14 +12,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from classlens.config import FLAG_PARTICIPANTS_CENSORED
 from classlens.operators import reports
 from classlens.operators.cleaning import correct_isbns, decode_enrolment, filter_isbns
 from classlens.operators.common import lookup
-from classlens.plans.enrolment_jobs import current_version, merge_revisions, read_version
-from classlens.sources.sinks import replace_table
+from classlens.plans.enrolment_jobs import ENROLMENT_AUDIT, merge_revisions, read_revisions
+from classlens.sources.versions import read_current, write_version
 from classlens.sources.storage import job_dir
 from classlens.sources.tables import Tables
 from classlens.plans.inputs import REPORT_YEAR, edition_registry
@@ -55,13 +56,21 @@ def _run(
     return query
 
 
-def _replace_with(path: str) -> Callable[[DataFrame, int], None]:
+def _publish_to(table: str) -> Callable[[DataFrame, int], None]:
+    # Each batch's complete result becomes a new version of the table; a batch replayed
+    # after a restart writes the same rows again.
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, path)
+        write_version(batch.sparkSession, batch, table)
 
     return publish
 
 
+REPORT = T.StructType(
+    [T.StructField("classes", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in reports.SELECTED_COLUMNS[1:]]
+)
+
+
 def selected_adoptions_stream(
     adoptions: DataFrame,
     registry: DataFrame,
@@ -76,7 +85,7 @@ def selected_adoptions_stream(
 
     The static lookups (fixes, tracked ISBNs, the registry of the year) are joined to each
     micro-batch; the per-group counts live in the state store, and the complete report
-    replaces ``output`` after every batch. A batch replayed after a restart rewrites the same
+    becomes a new version of the ``output`` table after every batch. A batch replayed after a restart rewrites the same
     report, so every row counts exactly once.
     """
     rows = filter_isbns(correct_isbns(adoptions, isbn_fixes), tracked_books, year)
@@ -87,7 +96,7 @@ def selected_adoptions_stream(
         F.min("institute_code").alias("institute_code"),
         F.min("province").alias("province"),
     )
-    return _run(report, checkpoint, "complete", _replace_with(output), available_now)
+    return _run(report, checkpoint, "complete", _publish_to(output), available_now)
 
 
 def enrolment_audit_stream(
@@ -118,7 +127,7 @@ def enrolment_audit_stream(
             ).alias("students_participant_censored"),
         )
     )
-    return _run(audit, checkpoint, "complete", _replace_with(output), available_now)
+    return _run(audit, checkpoint, "complete", _publish_to(output), available_now)
 
 
 def enrolment_revisions_stream(
@@ -151,9 +160,8 @@ def stream_selected_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
         stream.where(F.col("edition") == REPORT_YEAR), edition_registry(t), t.tracked_books,
         t.isbn_fixes, REPORT_YEAR, f"{base}/report", f"{base}/checkpoint",
     )
-    return reports.order_by_classes(spark.read.parquet(f"{base}/report")).select(
-        *reports.SELECTED_COLUMNS
-    )
+    report = read_current(spark, f"{base}/report", REPORT)
+    return reports.order_by_classes(report).select(*reports.SELECTED_COLUMNS)
 
 
 def stream_enrolment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +170,8 @@ def stream_enrolment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, data_dir, "stream_enrolment_audit")
     stream = file_stream(spark, _arrivals(t, "enrolment_counts"), t.enrolment_counts.schema)
     enrolment_audit_stream(stream, t.source_files, f"{base}/audit", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/audit").select(
-        "source_file", "school_year", "n_rows", "n_censored", "students",
-        "students_participant_censored",
+    return read_current(spark, f"{base}/audit", ENROLMENT_AUDIT).select(
+        *ENROLMENT_AUDIT.fieldNames()
     )
 
 
@@ -175,4 +182,4 @@ def stream_enrolment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{base}/enrolment_latest"
     stream = file_stream(spark, _arrivals(t, "enrolment_counts"), t.enrolment_counts.schema)
     enrolment_revisions_stream(stream, table, f"{base}/checkpoint")
-    return read_version(spark, table, current_version(spark, table))
+    return read_revisions(spark, table)

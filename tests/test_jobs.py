@@ -12,6 +12,7 @@ from classlens.config import ADOPTION_COLUMNS, EDITION_2024, EDITION_2025
 from classlens.operators.cleaning import align_registry, correct_isbns, latest_revisions
 from classlens.plans import editions, enrolment_jobs
 from classlens.sources.tables import Tables
+from classlens.sources.versions import read_current
 from tests.helpers import bag
 
 
@@ -91,7 +92,7 @@ def test_ingest_rerun_replaces_table(spark, sf001, tmp_path):
     checked = bag(enrolment_jobs.check_anomalies(spark, wh, t.school_registry).collect())
     assert sum(checked.values()) == n
     assert bag(enrolment_jobs.check_anomalies(spark, wh, t.school_registry).collect()) == checked
-    audit = spark.read.parquet(f"{wh}/enrolment_audit")
+    audit = read_current(spark, f"{wh}/enrolment_audit", enrolment_jobs.ENROLMENT_AUDIT)
     assert audit.agg(F.sum("n_rows")).first()[0] == n
 
 

@@ -10,6 +10,7 @@ from classlens.plans import enrolment_jobs
 from classlens.plans.adoption_reports import tracked_rows
 from classlens.plans.inputs import edition_registry
 from classlens.sources.tables import Tables
+from classlens.sources.versions import read_current
 from classlens.streaming import jobs
 from tests.helpers import bag
 
@@ -40,7 +41,7 @@ def test_report_survives_restart(spark, sf001, tmp_path):
     run()
     run()
     expected = reports.selected_adoptions(tracked_rows(t), edition_registry(t), 202425)
-    got = spark.read.parquet(out).select(*reports.SELECTED_COLUMNS)
+    got = read_current(spark, out, jobs.REPORT).select(*reports.SELECTED_COLUMNS)
     assert bag(got.collect()) == bag(expected.collect())
 
 
@@ -66,7 +67,9 @@ def test_audit_and_revisions_streams(spark, sf001, tmp_path):
     land(raw.where("source_file NOT LIKE '%rettifiche%'"), landing + "/b", 3)
     run()
     expected_audit = enrolment_audit(decode_enrolment(raw), t.source_files)
-    got_audit = spark.read.parquet(audit_out).select(*expected_audit.columns)
+    got_audit = read_current(spark, audit_out, enrolment_jobs.ENROLMENT_AUDIT).select(
+        *expected_audit.columns
+    )
     assert bag(got_audit.collect()) == bag(expected_audit.collect())
-    current = enrolment_jobs.read_version(spark, latest, enrolment_jobs.current_version(spark, latest))
+    current = enrolment_jobs.read_revisions(spark, latest)
     assert bag(current.collect()) == bag(latest_revisions(raw).collect())
