@@ -126,3 +126,19 @@ def test_refresh_repairs_a_run_stopped_before_logging(spark, sf001, tmp_path):
     assert bag(result.collect()) == full
     log = spark.read.parquet(editions.load_log_path(wh))
     assert log.count() == log.select("source_file").distinct().count() == len(full)
+
+
+def test_uncommitted_version_is_never_read(spark, tmp_path):
+    from classlens.sources import versions
+
+    table = str(tmp_path / "t")
+    schema = "n long"
+    assert versions.read_current(spark, table, spark.range(0).schema).count() == 0
+    versions.write_version(spark, spark.range(3).toDF("n"), table)
+    # A write that stopped before its commit: rows on disk, no log entry.
+    spark.range(100).toDF("n").write.parquet(f"{table}/v000001-stopped")
+    current = versions.read_current(spark, table, spark.createDataFrame([], schema).schema)
+    assert sorted(r.n for r in current.collect()) == [0, 1, 2]
+    versions.write_version(spark, spark.range(5).toDF("n"), table)
+    assert versions.read_current(spark, table, current.schema).count() == 5
+    assert versions.current(spark, table)[0] == 1
