@@ -48,15 +48,15 @@ def test_flagship_scan_prunes_columns_and_pushes_the_edition(spark, sf001):
     assert "ReadSchema: struct<school_code:string,isbn:string,title:string,edition:int>" in scan
 
 
-def test_anomaly_check_shuffles_enrolment_once(spark, sf001):
+def test_anomaly_check_pairs_rows_through_a_global_sort(spark, sf001):
     plan = executed_plan(ac.flagged_enrolment(spark, sf001))
-    # One exchange for the enrolment rows; the cohort list adds its own small aggregation.
-    assert plan.count("Exchange hashpartitioning(school_code") <= 2
-    assert plan.count("Window") == 2
+    # No per-school window or group holds a school's series in one task.
+    assert not WINDOW_PARTITION.findall(plan)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
 def test_windows_are_partitioned_by_school(spark, sf001):
-    for query in (rc.school_type_changes, ac.ratio_changes, ac.flagged_enrolment):
+    for query in (rc.school_type_changes, ac.ratio_changes):
         specs = WINDOW_PARTITION.findall(executed_plan(query(spark, sf001)))
         assert specs and all("school_code" in spec for spec in specs), specs
     # The year sequence of the churn report comes from an aggregate, not a global window.
