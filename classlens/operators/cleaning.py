@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classlens.config import (
@@ -165,18 +165,19 @@ def validate_enrolment(enrolment_counts: DataFrame) -> DataFrame:
 def latest_revisions(enrolment_rows: DataFrame) -> DataFrame:
     """Per school and year, the rows of the latest publication; exact copies collapse.
 
-    Restated files published later replace earlier ones. The result does not depend on the
-    order in which rows arrive, so merging again gives the same rows.
+    Restated files published later replace earlier ones. The latest publication per key is
+    a map-side combined maximum; rows are kept by a semi join on (year, school, time), which
+    adaptive execution can split for a key holding many rows. The result does not depend on
+    the order in which rows arrive, so merging again gives the same rows.
     """
-    key = Window.partitionBy("school_year", "school_code")
     cols = ["school_year", "school_code", "students", "participants", "source_file", "published_at"]
-    return (
-        enrolment_rows.select(*cols)
-        .withColumn("_latest", F.max("published_at").over(key))
-        .where(F.col("published_at") == F.col("_latest"))
-        .drop("_latest")
-        .distinct()
+    rows = enrolment_rows.select(*cols)
+    latest = rows.groupBy("school_year", "school_code").agg(
+        F.max("published_at").alias("published_at")
     )
+    return rows.join(
+        latest, ["school_year", "school_code", "published_at"], "left_semi"
+    ).select(*cols).distinct()
 
 
 def adoption_columns(df: DataFrame) -> DataFrame:
