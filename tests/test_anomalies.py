@@ -13,6 +13,7 @@ from classlens.config import REGISTRY_COLUMNS
 from classlens.operators import anomalies, audits, reports
 from classlens.operators.cleaning import decode_enrolment
 
+# Made-up enrolment counts per school and year.
 RAW = [
     ("A", 202122, "100", "90"), ("A", 202223, "100", "88"),
     ("B", 202122, "100", "80"), ("B", 202223, "100", "40"), ("B", 202324, "50", "<=3"),

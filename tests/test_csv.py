@@ -23,6 +23,7 @@ def write(path, text, compress=False):
 
 
 def test_quotes_empty_fields_and_newlines(spark, tmp_path):
+    # Made-up values exercising quoting, empty fields and accents.
     path = write(
         tmp_path / "x.csv",
         'a,b,c\n"say ""hi"", ok",,""\n"two\nlines",pad ,00100\n§,Città,x\n',
@@ -58,6 +59,7 @@ REGISTRY_HEADER = [
 
 
 def test_registry_layouts_align_without_shifting(spark, tmp_path):
+    # The schools, addresses and e-mail addresses below are made up for the test.
     # Public layout with two optional columns in the middle and at the end.
     public_header = REGISTRY_HEADER[:6] + ["SEDESCOLASTICA"] + REGISTRY_HEADER[6:] + ["INDICAZIONESEDEOMNICOMPRENSIVO"]
     public_row = ["202425", "NORD", "R", "P", "I1", "S1", "SI", "Scuola \"Uno\"", "Via 1", "00100",
@@ -91,6 +93,7 @@ def test_registry_layouts_align_without_shifting(spark, tmp_path):
 
 
 def test_adoption_and_enrolment_files(spark, tmp_path):
+    # Made-up adoption and enrolment rows.
     header = ",".join(f"H{i}" for i in range(16))
     row = ",".join(["S1", "2", "A", "EE", "T", "SUB ", "9790000000001", "Rossi, Bianchi".join('""'),
                     "Titolo", "", "U", "Ed", "12,40".join('""'), "No", "Si", "No"])

@@ -41,6 +41,8 @@ def adoption_frame(spark, rows, edition=YEAR):
 
 
 def example(spark):
+    """Made-up registry and adoption rows: one institute, three primary schools and an
+    unregistered code; a wrong ISBN fixed to a tracked one."""
     registry = registry_frame(
         spark,
         [
