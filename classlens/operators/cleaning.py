@@ -25,7 +25,7 @@ from classlens.functions.counts import (
     is_digits,
     parse_count,
 )
-from classlens.operators.common import lookup
+from classlens.operators.common import lookup, small_value_list
 
 
 def edition_files(
@@ -116,13 +116,39 @@ def keep_subjects(adoptions: DataFrame, kept_subjects: DataFrame) -> DataFrame:
 
 
 def filter_isbns(adoptions: DataFrame, tracked_books: DataFrame, edition: int) -> DataFrame:
-    """Adoption rows of one edition whose ISBN is a tracked ISBN of that edition."""
-    tracked = lookup(
-        tracked_books.where(F.col("edition") == edition).select("isbn").distinct()
-    )
-    return adoptions.where(F.col("edition") == edition).join(tracked, "isbn", "left_semi").select(
-        *adoptions.columns
+    """Adoption rows of one edition whose ISBN is a tracked ISBN of that edition.
+
+    A short tracked list (checked by its size) becomes an IN filter pushed to the scan; a
+    long one is applied as a semi join.
+    """
+    tracked = tracked_books.where(F.col("edition") == edition).select("isbn")
+    rows = adoptions.where(F.col("edition") == edition)
+    values = small_value_list(tracked, "isbn")
+    if values is not None:
+        return rows.where(F.col("isbn").isin(values))
+    return rows.join(lookup(tracked.distinct()), "isbn", "left_semi").select(*adoptions.columns)
+
+
+def corrected_tracked_rows(
+    adoptions: DataFrame, tracked_books: DataFrame, isbn_fixes: DataFrame, edition: int
+) -> DataFrame:
+    """Corrected adoption rows of an edition whose (corrected) ISBN is tracked.
+
+    A row can only qualify if its raw ISBN is tracked or is a wrong ISBN of the edition, so
+    when those candidates are few they filter the raw rows at the scan first; the ISBN
+    correction and the exact tracked filter then run on what is left.
+    """
+    candidates = (
+        tracked_books.where(F.col("edition") == edition).select("isbn")
+        .unionByName(
+            isbn_fixes.where(F.col("edition") == edition).select(F.col("wrong_isbn").alias("isbn"))
+        )
     )
+    values = small_value_list(candidates, "isbn")
+    rows = adoptions.where(F.col("edition") == edition)
+    if values is not None:
+        rows = rows.where(F.col("isbn").isin(values))
+    return filter_isbns(correct_isbns(rows, isbn_fixes), tracked_books, edition)
 
 
 def decode_enrolment(enrolment_counts: DataFrame) -> DataFrame:

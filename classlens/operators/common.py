@@ -24,3 +24,18 @@ def lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     """Rename every column with a prefix."""
     return df.select([F.col(c).alias(prefix + c) for c in df.columns])
+
+
+# A lookup list up to this many values is inlined as an IN filter, which reaches the
+# Parquet reader (row groups without any of the values are skipped by their statistics
+# and dictionaries).
+INLINE_VALUES = 1_000
+
+
+def small_value_list(df: DataFrame, column: str, max_values: int = INLINE_VALUES) -> list | None:
+    """The distinct non-NULL values of a lookup column, or None when there are more than
+    ``max_values`` (the caller then joins instead)."""
+    values = df.where(F.col(column).isNotNull()).select(column).distinct()
+    if values.count() > max_values:
+        return None
+    return [row[0] for row in values.collect()]

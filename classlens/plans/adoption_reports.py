@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlens.operators import audits, reports, rollups
-from classlens.operators.cleaning import filter_isbns, keep_subjects as keep_subject_rows
+from classlens.operators.cleaning import corrected_tracked_rows, filter_isbns
+from classlens.operators.cleaning import keep_subjects as keep_subject_rows
 from classlens.operators.reports import primary_schools, registry_of_year
 from classlens.plans.expected_sql import CORRECTED, REGISTRY_2024, REGISTRY_2025, with_ctes
 from classlens.plans.inputs import NEXT_YEAR, REPORT_YEAR, corrected_adoptions, edition_registry
@@ -15,7 +16,7 @@ from classlens.sources.tables import Tables
 
 def tracked_rows(t: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """Corrected adoption rows of the tracked ISBNs of an edition."""
-    return filter_isbns(corrected_adoptions(t), t.tracked_books, year)
+    return corrected_tracked_rows(t.book_adoptions, t.tracked_books, t.isbn_fixes, year)
 
 
 def selected_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classlens.config import FLAG_PARTICIPANTS_CENSORED
 from classlens.operators import reports
-from classlens.operators.cleaning import correct_isbns, decode_enrolment, filter_isbns
+from classlens.operators.cleaning import corrected_tracked_rows, decode_enrolment
 from classlens.operators.common import lookup
 from classlens.plans.enrolment_jobs import ENROLMENT_AUDIT, merge_revisions, read_revisions
 from classlens.sources.versions import read_current, write_version
@@ -88,7 +88,7 @@ def selected_adoptions_stream(
     becomes a new version of the ``output`` table after every batch. A batch replayed after a restart rewrites the same
     report, so every row counts exactly once.
     """
-    rows = filter_isbns(correct_isbns(adoptions, isbn_fixes), tracked_books, year)
+    rows = corrected_tracked_rows(adoptions, tracked_books, isbn_fixes, year)
     pairs = reports.attach_school(rows, reports.registry_of_year(registry, year))
     keyed = pairs.drop("school_code").withColumnRenamed("reg_school_code", "school_code")
     report = keyed.groupBy(*reports.REPORT_KEYS).agg(
