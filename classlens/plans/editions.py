@@ -176,6 +176,7 @@ def refresh_edition(
     done = stored.select("source_file", "dataset").unionByName(
         log.where(F.col("n_rows") == 0).select("source_file", "dataset")
     )
+    # Materialised before the writes below change what "stored" means.
     pending = files.join(done, ["source_file", "dataset"], "left_anti").checkpoint()
     if pending.count() > 0:
         files_reg = lookup(pending.where(F.col("dataset") == DATASET_REGISTRY).select("source_file"))
@@ -191,6 +192,7 @@ def refresh_edition(
         write_partitions(adoptions, adoptions_path(warehouse), PARTITIONS)
     stored_now = stored_file_counts(spark, warehouse, year)
     counts = file_counts(files, stored_now)
+    # Files now stored, or just loaded (an empty file stores no rows), that the log lacks.
     present = counts.join(stored_now.select("source_file", "dataset"), ["source_file", "dataset"], "left_semi")
     newly = present.unionByName(counts.join(pending, ["source_file", "dataset"], "left_semi")).distinct()
     unlogged = newly.join(log, ["source_file", "dataset"], "left_anti").select(
