@@ -34,8 +34,11 @@ def _log(table: str) -> str:
 def current(spark: SparkSession, table: str) -> tuple[int, str] | None:
     """The latest committed (version, folder) of a table, or None before the first."""
     log = read_stored(spark, _log(table), VERSION_LOG)
-    row = log.orderBy(F.desc("version"), F.desc("committed_at")).select("version", "path").first()
-    return None if row is None else (row["version"], row["path"])
+    latest = F.struct("version", "committed_at")
+    row = log.agg(
+        F.max("version").alias("version"), F.max_by("path", latest).alias("path")
+    ).first()
+    return None if row is None or row["version"] is None else (row["version"], row["path"])
 
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
