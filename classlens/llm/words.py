@@ -17,7 +17,7 @@ CHUNK_BYTES = 1 << 21
 
 _ODD = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20240917)
-_BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -68,7 +68,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 _power_tables: list[np.ndarray] = []
 
 
-def _power_tables_for(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
+    """Powers of an odd number and of its inverse, up to ``n`` at least."""
     if not _power_tables or len(_power_tables[0]) <= n:
         size = max(n, CHUNK_BYTES)
         _power_tables[:] = [_powers(_ODD, size), _powers(pow(_ODD, -1, 1 << 64), size)]
@@ -93,9 +94,9 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    powers, inverse = _power_tables_for(n)
+    powers, inverse = power_tables(n)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:n], out=sums[1:])
+    np.cumsum(BYTE_VALUES[data] * powers[:n], out=sums[1:])
     hashes = mix((sums[ends + 1] - sums[starts]) * inverse[starts])
     return hashes, np.searchsorted(starts, offsets)
 
