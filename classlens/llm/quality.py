@@ -133,7 +133,8 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts of labelled documents that are not held out, with their quality label."""
     known = labels.filter(~held_out(F.col("doc_id"))).select(
         F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label")).dropna()
-    return documents.join(known, F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+    return documents.select("doc_id", "text").join(
+        known, F.col("doc_id") == F.col("labelled_id")).select("text", "label")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
