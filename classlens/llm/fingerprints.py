@@ -47,14 +47,11 @@ def _draws(spark: SparkSession) -> DataFrame:
 def sample_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``keys`` with ``samples``, the text's fingerprint as short hashes.
 
-    Terms are the lower-cased words, weighted 1 + ln(count); a text without words has one
-    empty term. If ``texts`` is already partitioned by one of the keys, nothing is shuffled.
+    Terms are the lower-cased words, weighted 1 + ln(count). A text that starts or ends
+    without a letter or digit, or is empty, also has an empty term. If ``texts`` is already partitioned by one of the keys, nothing is shuffled.
     """
     draws = _draws(texts.sparkSession)
-    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
-    some = F.filter(words, lambda w: w != "")
-    terms = texts.select(*keys, F.explode(
-        F.when(F.size(some) > 0, some).otherwise(F.array(F.lit("")))).alias("term"))
+    terms = texts.select(*keys, F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
     counted = terms.groupBy(*keys, F.xxhash64("term").alias("term")).agg(
         F.ln(1 + F.ln(F.count("*"))).alias("log_weight"))
     drawn = counted

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classlens.sources.storage import shared_dir
 
-BITMAP_WORDS = 1 << 17
+BITMAP_WORDS = 1 << 19
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def hash_bitmap(keys: DataFrame) -> np.ndarray:
-    """A one-megabyte bitmap of the 64-bit integers in the only column of ``keys``.
+    """A four-megabyte bitmap of the 64-bit integers in the only column of ``keys``.
 
     Its size is fixed whatever ``keys`` holds, so it can always be sent to every task; a
     fuller bitmap lets more rows through to the exact join behind it, and never drops one.
@@ -43,11 +43,10 @@ def hash_bitmap(keys: DataFrame) -> np.ndarray:
     key = F.col(keys.columns[0])
     slot = F.shiftrightunsigned(key, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1))
     bit = F.expr(f"shiftleft(1L, cast({keys.columns[0]} & 63 as int))")
-    rows = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).collect()
+    rows = keys.dropna().groupBy(slot.cast("long").alias("slot")).agg(
+        F.bit_or(bit).alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP_WORDS, dtype=np.int64)
-    for row in rows:
-        if row["slot"] is not None:
-            bitmap[row["slot"]] = row["bits"]
+    bitmap[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy()
     return bitmap.view(np.uint64)
 
 

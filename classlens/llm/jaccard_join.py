@@ -156,32 +156,42 @@ def _large_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         docs.mapInArrow(_listed(), listed).groupBy("shingle")
         .agg(F.min("class").alias("low"), F.max("class").alias("high"))
         .filter("low <> high").select("shingle"), "shared-shingles")
-    rows = docs.mapInArrow(_listed(hash_bitmap(shared)), listed).join(shared, "shingle").distinct()
+    rows = materialize(docs.mapInArrow(_listed(hash_bitmap(shared)), listed)
+                       .join(shared, "shingle").distinct(), "shared-rows")
     counted = rows.groupBy("class").agg(F.count("*").alias("n_shared")).join(classes, "class")
     # The smallest similar set asks for the fewest shingles in common.
-    needed = F.greatest(F.lit(1), F.floor(F.ceil(PERCENT * F.col("n") / 100) / 20))
-    near = materialize(counted.filter(F.col("n_shared") >= needed).select(
-        "class", "n", "doc_id", (F.col("n_shared") - needed + 1).alias("n_lists")), "near-classes")
-
-    rows = materialize(rows.join(near.select("class", "n", "n_lists"), "class"), "shared-rows")
-    spread = rows.groupBy("shingle").agg(F.count("*").alias("spread")).filter("spread > 1")
-    rarest = W.partitionBy("class").orderBy("spread", "shingle")
-    lists = materialize(
-        rows.join(spread, "shingle", "left")
-        .withColumn("spread", F.coalesce("spread", F.lit(1)))
-        .withColumn("rank", F.row_number().over(rarest))
-        .filter("rank <= n_lists and spread > 1").select("shingle", "class", "n"), "lists")
-
+    least = F.ceil(PERCENT * F.col("n") / 100)
+    near = materialize(
+        counted.filter(F.col("n_shared") >= F.greatest(F.lit(1), F.floor(least / 20)))
+        .select("class", "n", "doc_id"), "near-classes")
     sets = materialize(
         docs.mapInArrow(_whole_sets(hash_bitmap(near.select("doc_id"))),
                         "doc_id long, shingles array<long>")
-        .join(near.select("doc_id", "class"), "doc_id").select("class", "shingles"), "sets")
+        .join(near, "doc_id").select("class", "n", "shingles"), "sets")
 
-    fits = (100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n"))
-    leaders = lists.groupBy("shingle").agg(F.min(F.struct("class", "n")).alias("leader"))
+    # Of the shingles that several classes have, the rarest are enough for the lists: a similar
+    # set can't avoid them all. Those of one class only come first and take up places.
+    rows = sets.select("class", "n", F.explode("shingles").alias("shingle"))
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("spread")).filter("spread > 1")
+    own = W.partitionBy("class")
+    lists = materialize(
+        rows.join(spread, "shingle")
+        .withColumn("n_shared", F.count("*").over(own))
+        .withColumn("rank", F.row_number().over(own.orderBy("spread", "shingle")))
+        .filter(F.col("rank") <= F.col("n_shared") - least + 1)
+        .select("shingle", "class", "n", "n_shared"), "lists")
+
+    # A pair has at most as much in common as either class shares with anyone.
+    common = F.least("n_shared", "other_n_shared", "n", "other_n")
+    fits = _similar(common, F.col("n"), F.col("other_n"))
+    # The class with the fewest shingles of its own is the likeliest to be near all others.
+    leaders = lists.groupBy("shingle").agg(
+        F.max(F.struct(F.col("n_shared") / F.col("n"), "class", "n", "n_shared")).alias("leader"),
+        F.min("n").alias("least_n"))
     led = lists.join(leaders, "shingle").select(
-        F.col("class").alias("a"), F.col("leader.class").alias("b"), "n",
-        F.col("leader.n").alias("other_n")).filter("a <> b").filter(fits).select("a", "b").distinct()
+        F.col("class").alias("a"), F.col("leader.class").alias("b"), "n", "n_shared",
+        F.col("leader.n").alias("other_n"), F.col("leader.n_shared").alias("other_n_shared"),
+    ).filter("a <> b").filter(fits).select("a", "b").distinct()
     judged = materialize(_compare(led, sets), "led-pairs")
 
     # Members that their leader did not join are compared with all others of their lists, but
@@ -189,15 +199,20 @@ def _large_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     groups = connected(judged.filter("linked").select("a", "b"))
     pivots = judged.groupBy("a").agg(F.min_by(F.struct("b", "likeness"), "b").alias("pivot"))
     members = lists.join(groups, F.col("class") == F.col("vertex"), "left").select(
-        "shingle", "class", "n", F.coalesce("component", "class").alias("group"))
+        "shingle", "class", "n", "n_shared", F.coalesce("component", "class").alias("group"))
     mixed = members.groupBy("shingle").agg(
         F.min("group").alias("first"), F.max("group").alias("last")).filter("first <> last")
     members = materialize(
-        members.join(mixed.select("shingle", "first"), "shingle")
+        members.join(mixed.select("shingle"), "shingle").join(leaders.select(
+            "shingle", "least_n", F.col("leader.class").alias("leader")), "shingle")
         .join(pivots.withColumnRenamed("a", "class"), "class", "left"), "mixed-lists")
-    apart = members.filter(F.col("group") != F.col("first"))
+    led_groups = members.filter("class = leader").select(
+        "shingle", F.col("group").alias("led_group"))
+    apart = members.join(led_groups, "shingle").filter(
+        (F.col("group") != F.col("led_group"))
+        & _similar(F.col("n_shared"), F.col("n"), F.greatest("least_n", least)))
     other = members.select("shingle", *[
-        F.col(c).alias(f"other_{c}") for c in ("class", "n", "group", "pivot")])
+        F.col(c).alias(f"other_{c}") for c in ("class", "n", "n_shared", "group", "pivot")])
     far = ((F.col("pivot.b") == F.col("other_pivot.b"))
            & (F.abs(F.col("pivot.likeness") - F.col("other_pivot.likeness"))
               > 1 - PERCENT / 100 + 1e-9))

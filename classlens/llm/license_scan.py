@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from classlens.llm.inputs import read_table
 
@@ -83,16 +84,14 @@ def _shingles(words: Column) -> Column:
     return F.when(n > 0, runs).otherwise(F.expr("cast(array() as array<bigint>)"))
 
 
-def _longs(values: list[int]) -> Column:
-    return F.expr(f"from_json('{values}', 'array<bigint>')")
-
-
-def _judge(width: int, seeds: list[int], templates: Column) -> Callable[[Column], Column]:
+def _judge(
+    shingles: Column, width: int, seeds: Column, templates: Column
+) -> Callable[[Column], Column]:
     """For a window's start: the templates it retrieves and contains."""
 
     def judge(start: Column) -> Column:
-        window = F.slice("shingles", start, width)
-        smallest = F.transform(_longs(seeds), lambda s: F.array_min(
+        window = F.slice(shingles, start, width)
+        smallest = F.transform(seeds, lambda s: F.array_min(
             F.transform(window, lambda h: h.bitwiseXOR(s))))
         retrieved = F.transform(F.array(smallest), lambda mins: F.filter(
             templates, lambda t: F.exists(
@@ -124,24 +123,38 @@ def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Dat
 
     split = F.split(F.lower("text"), "[^a-z0-9]+")
     marked = F.col("text").rlike("(?i)" + "|".join(marker_words(notices)))
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).select(
-        "doc_id", F.when(marked, _shingles(F.filter(split, lambda w: w != ""))).alias("shingles"))
-
-    found = []
-    for step, names in sorted(groups.items()):
+    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+    longs = T.ArrayType(T.LongType())
+    template = T.StructType([T.StructField("name", T.StringType()), T.StructField("own", longs),
+                             T.StructField("least", longs)])
+    fields, values = [], []
+    steps = sorted(groups)
+    for step in steps:
+        names = groups[step]
         least = min(len(hashed[n]) for n in names)
         overlap = math.ceil(CONTAINMENT * least)
         alike = overlap / (2 * step + least - overlap)
         bands = math.ceil(math.log(1 - RECALL) / math.log(1 - alike))
         seeds = [draw.getrandbits(64) - (1 << 63) for _ in range(bands)]
-        templates = F.array(*[F.struct(
-            F.lit(n).alias("name"), _longs(hashed[n]).alias("own"),
-            _longs([min(h ^ s for h in hashed[n]) for s in seeds]).alias("least"),
-        ) for n in names])
-
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("shingles")), F.lit(step))
-        found.append(F.flatten(F.transform(starts, _judge(2 * step, seeds, templates))))
-    matches = F.when(F.size("shingles") > 0, F.array_sort(F.concat(*found)))
+        fields += [T.StructField(f"seeds{step}", longs),
+                   T.StructField(f"notices{step}", T.ArrayType(template))]
+        values += [seeds, [(n, hashed[n], [min(h ^ s for h in hashed[n]) for s in seeds])
+                           for n in names]]
+    # One row of templates, read once and handed to every task as a value.
+    known = spark.createDataFrame([tuple(values)], T.StructType(fields))
+    docs = docs.withColumn("known", known.select(F.struct(*known.columns)).scalar())
+
+    def matches_of(shingles: Column) -> Column:
+        last = F.greatest(F.lit(1), F.size(shingles))
+        return F.array_sort(F.concat(*[F.flatten(F.transform(
+            F.sequence(F.lit(1), last, F.lit(step)),
+            _judge(shingles, 2 * step, F.col(f"known.seeds{step}"), F.col(f"known.notices{step}"))
+        )) for step in steps]))
+
+    # Inside the function the words are parted and hashed once, not for every window.
+    matches = F.when(marked, F.transform(F.array(_shingles(
+        F.filter(split, lambda w: w != ""))), matches_of)[0])
     none = F.expr("cast(array() as array<struct<name: string, containment: double, window: int>>)")
     return docs.select("doc_id", F.coalesce(matches, none).alias("matches")).select(
         "doc_id",

@@ -81,18 +81,14 @@ class Model:
         return np.where(rows.any(axis=1), votes, 0.5)
 
 
-def fit(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model | None:
-    """Learn from at most ``per_label`` rows of each ``label`` (0 or 1), picked by a hash of
-    their text; rows without label or text teach nothing, and without rows there is no model."""
+def fit(labelled: DataFrame) -> Model | None:
+    """Learn from a bounded sample of texts with a ``label`` of 0 or 1 (see ``with_labels``);
+    rows without label or text teach nothing, and without rows there is no model."""
     rows = labelled.select(F.col("text").cast("string"), F.col("label").cast("int")).dropna()
-    picked = [
-        rows.filter(F.col("label") == label).orderBy(F.xxhash64("text")).limit(per_label)
-        .toPandas() for label in (0, 1)
-    ]
-    texts = [t for part in picked for t in part["text"]]
-    if not texts:
+    found = rows.toPandas().sort_values(["label", "text"])
+    if found.empty:
         return None
-    labels = np.concatenate([np.full(len(p), float(i)) for i, p in enumerate(picked)])
+    texts, labels = found["text"].tolist(), found["label"].to_numpy(np.float64)
     x = np.concatenate([features(pa.array(texts[i : i + ROWS_TOGETHER]))
                         for i in range(0, len(texts), ROWS_TOGETHER)])
     centre = x.mean(axis=0)
@@ -129,12 +125,21 @@ def judge(documents: DataFrame, labelled: DataFrame, columns: list[str]) -> Data
     return taken.mapInArrow(rate, schema)
 
 
-def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of labelled documents that are not held out, with their quality label."""
+def with_labels(
+    documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL
+) -> DataFrame:
+    """The ``text`` and quality ``label`` of labelled documents that are not held out: of each
+    label at most ``per_label``, picked by a hash of their id."""
     known = labels.filter(~held_out(F.col("doc_id"))).select(
         F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label")).dropna()
+    picked = [
+        known.filter(F.col("label") == label)
+        .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_label) for label in (0, 1)
+    ]
+    # The sample is bounded, so it can be sent to every task.
     return documents.select("doc_id", "text").join(
-        known, F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+        F.broadcast(picked[0].unionByName(picked[1])), F.col("doc_id") == F.col("labelled_id")
+    ).select("text", "label")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

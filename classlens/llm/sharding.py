@@ -62,7 +62,7 @@ def assign_shards(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataF
         bits += 1
 
     directory = materialize(directory, "shard-directory")
-    depths = [r["bits"] for r in directory.select("bits").distinct().collect()]
+    depths = [r["bits"] for r in directory.select("bits").distinct().collect()] or [0]
     keyed = rows.withColumn("depth", F.explode(F.array(*[F.lit(d) for d in sorted(depths)])))
     slot = F.coalesce(*[F.when(F.col("depth") == d, _prefix(d)) for d in sorted(depths)])
     placed = keyed.withColumn("slot", slot).join(

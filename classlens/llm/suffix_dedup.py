@@ -78,14 +78,9 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _places(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash of where a segment stands."""
-    return mix(rows.view(np.uint64) + (starts.astype(np.uint64) + np.uint64(1)) * _ODD)
-
-
 def _scan(firsts: np.ndarray, shared: np.ndarray | None = None, wanted: np.ndarray | None = None):
     """Anchors of all first copies; of those in the bitmap ``shared`` the segments; of those
-    in the bitmap ``wanted`` (places) the segments with their bytes."""
+    in the bitmap ``wanted`` (row and start, combined) the segments with their bytes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,15 +98,13 @@ def _scan(firsts: np.ndarray, shared: np.ndarray | None = None, wanted: np.ndarr
                 doc = part.column("doc").to_numpy(zero_copy_only=False)[found["text"]]
                 base = offsets[found["text"]]
                 low, high = found["low"] - base, found["high"] - base
-                place = _places(row, low)
                 columns = {"anchor": found["anchor"].view(np.int64), "doc": doc, "row": row,
                            "low": low, "high": high}
                 if wanted is None:
-                    columns |= {"segment": found["segment"].view(np.int64),
-                                "place": place.view(np.int64)}
+                    columns["segment"] = found["segment"].view(np.int64)
                     yield pa.RecordBatch.from_pydict(columns)
                     continue
-                kept = np.flatnonzero(in_bitmap(wanted, place))
+                kept = np.flatnonzero(in_bitmap(wanted, (row ^ low).view(np.uint64)))
                 columns = {k: v[kept] for k, v in columns.items()}
                 columns["skip"] = (found["low"] - found["at"])[kept] + _STARTS - 1
                 columns["bytes"] = pa.array(
@@ -247,15 +240,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     shared = hash_bitmap(shared.select("anchor"))
     seen = materialize(docs.select("doc", "row", "text").mapInArrow(
         _scan(firsts, shared), "anchor long, doc long, row long, low long, high long, "
-        "segment long, place long"), "segments")
-    kinds = materialize(seen.groupBy("anchor", "segment").agg(
-        F.min(F.struct("doc", "row", "low", "place")).alias("first")), "segment-kinds")
-    later = seen.join(kinds, ["anchor", "segment"]).filter(
-        F.col("place") != F.col("first.place")).select(
+        "segment long"), "segments")
+    kinds = materialize(seen.groupBy("segment").agg(
+        F.min("anchor").alias("anchor"), F.count("*").alias("n"),
+        F.min(F.struct("doc", "row", "low")).alias("first")), "segment-kinds")
+    later = seen.select("segment", "row", "low", "high").join(
+        kinds.filter("n > 1").select("segment", "first.row", "first.low").toDF(
+            "segment", "first_row", "first_low"), "segment"
+    ).filter("row <> first_row or low <> first_low").select(
         "row", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    wanted = hash_bitmap(kinds.join(several, "anchor").select("first.place"))
+    place = F.col("first.row").bitwiseXOR(F.col("first.low")).alias("place")
+    wanted = hash_bitmap(kinds.join(several.select("anchor"), "anchor").select(place))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unlike = docs.select("doc", "row", "text").mapInArrow(
         _scan(firsts, shared, wanted), "anchor long, doc long, row long, low long, high long, "
