@@ -27,12 +27,12 @@ QUERIES: dict[str, Query] = {
         ar.correct_isbns, ar.tracked_adoption_rows, ar.primary_registry, ar.keep_subjects,
         ar.adoptions_by_region, ar.tracked_adoptions_by_grade, ar.tracked_share_by_province, ar.edition_adoption_changes,
         ar.title_isbn_groups, ar.distinct_classes_per_school, ar.isbn_title_conflicts,
-        ar.subject_inventory, ar.orphan_adoptions,
+        ar.subject_inventory, ar.orphan_adoptions, ar.adoption_price_summary,
         er.enrolment_summary, er.coverage_report, er.participation_ratios,
         er.mean_participants, er.non_participants_by_region, er.censoring_by_region,
         er.ratio_by_region, er.schools_without_alternative_books,
         er.alternative_coverage_by_region, er.enrolment_audit, er.orphan_enrolment,
-        er.duplicate_enrolment_keys, er.invalid_enrolment_rows,
+        er.duplicate_enrolment_keys, er.enrolment_revision_deltas, er.invalid_enrolment_rows,
         ac.school_cohort, ac.cohort_enrolment, ac.ratio_changes, ac.ratio_jumps,
         ac.flagged_schools, ac.anomaly_summary, ac.school_series, ac.flagged_history,
         ac.mean_ratio, ac.cycle_length, ac.flagged_schools_by_region, ac.flagged_enrolment, ac.flag_reason_counts,

@@ -30,6 +30,12 @@ def parse_count(text: Column) -> Column:
     return F.when(is_digits(text), text.try_cast("bigint"))
 
 
+def digits_value(text: Column) -> Column:
+    """A value that orders digit-only texts of any length by their number."""
+    digits = F.ltrim(text, F.lit("0"))
+    return F.struct(F.length(digits), digits)
+
+
 def is_count_text(text: Column) -> Column:
     """True when the text is a usable count: digits, or the censored token exactly."""
     return is_digits(text) | F.coalesce(text == CENSORED_TOKEN, F.lit(False))

@@ -16,7 +16,6 @@ from classlens.config import (
     FLAG_PARTICIPANTS_CENSORED,
     PRIMARY_SCHOOL_TYPE,
 )
-from classlens.operators.common import lookup
 from classlens.operators.reports import count_if
 
 
@@ -32,7 +31,7 @@ def enrolment_audit(decoded: DataFrame, source_files: DataFrame) -> DataFrame:
             F.lit(0),
         ).alias("students_participant_censored"),
     )
-    years = lookup(source_files.select("source_file", "school_year"))
+    years = source_files.select("source_file", "school_year")
     return per_file.join(years, "source_file", "left").select(
         "source_file", "school_year", "n_rows", "n_censored", "students",
         "students_participant_censored",
@@ -154,7 +153,7 @@ def subject_inventory(adoptions: DataFrame, kept_subjects: DataFrame) -> DataFra
     counts = adoptions.groupBy("edition", "subject").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("school_code").alias("n_schools")
     )
-    kept = lookup(
+    kept = (
         kept_subjects.select(
             F.col("edition").alias("_k_edition"),
             F.col("subject").alias("_k_subject"),
@@ -302,3 +301,40 @@ def edition_adoption_changes(adoptions: DataFrame, before: int, after: int) -> D
         ),
         "classes_before", "classes_after",
     )
+
+
+def adoption_price_summary(adoptions: DataFrame) -> DataFrame:
+    """Per edition and school level: rows whose price is empty, zero or starts with a euro
+    sign. A price such as ``€ 0,00`` is both prefixed and zero; an empty one is not zero."""
+    price = F.trim("price")
+    return adoptions.groupBy("edition", "school_level").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        count_if(F.coalesce(price, F.lit("")) == "").alias("n_empty"),
+        count_if(price.rlike(r"\A(€ *)?0+([,.]0+)?\z")).alias("n_zero"),
+        count_if(price.startswith("€")).alias("n_prefixed"),
+    )
+
+
+def enrolment_revision_deltas(decoded: DataFrame) -> DataFrame:
+    """Per restated school and year, the counts of the first and the latest publication.
+
+    ``decoded`` has ``published_at``. Where a publication holds several rows for a school and
+    year, the one with the most students, then participants, counts.
+    """
+    counts = F.struct("students", "participants")
+    ends = decoded.groupBy("school_year", "school_code", "published_at").agg(
+        F.max(counts).alias("counts")
+    ).groupBy("school_year", "school_code").agg(
+        F.min("published_at").alias("first_published_at"),
+        F.max("published_at").alias("last_published_at"),
+        F.min_by("counts", "published_at").alias("_first"),
+        F.max_by("counts", "published_at").alias("_last"),
+    ).where("first_published_at <> last_published_at")
+    columns = []
+    for name in ("students", "participants"):
+        first, last = F.col(f"_first.{name}"), F.col(f"_last.{name}")
+        columns += [first.alias(f"first_{name}"), last.alias(f"last_{name}"),
+                    (last - first).alias(f"{name}_change")]
+    return ends.select(
+        "school_year", "school_code", "first_published_at", "last_published_at", *columns
+    )

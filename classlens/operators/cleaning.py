@@ -23,9 +23,8 @@ from classlens.functions.counts import (
     decoded_students,
     is_count_text,
     is_digits,
-    parse_count,
+    digits_value,
 )
-from classlens.operators.common import lookup, small_value_list
 
 
 def edition_files(
@@ -54,7 +53,7 @@ def align_registry(
     attached, private-school files get the institute placeholder, and the optional layout
     columns and load columns are dropped. Text is copied unchanged.
     """
-    files = lookup(edition_files(source_files, edition, DATASET_REGISTRY, sectors))
+    files = edition_files(source_files, edition, DATASET_REGISTRY, sectors)
     rows = raw_registry.drop(*OPTIONAL_REGISTRY_COLUMNS, "sector").join(
         files.select("source_file", "sector"), "source_file", "inner"
     )
@@ -74,7 +73,7 @@ def correct_isbns(adoptions: DataFrame, isbn_fixes: DataFrame) -> DataFrame:
     Fixes equal in (edition, wrong ISBN) are copies, so they are deduplicated before the
     join and the row count is kept. Applying the step twice gives the same rows.
     """
-    fixes = lookup(
+    fixes = (
         isbn_fixes.select(
             F.col("edition").alias("_fix_edition"),
             F.col("wrong_isbn").alias("_wrong_isbn"),
@@ -96,7 +95,7 @@ def keep_subjects(adoptions: DataFrame, kept_subjects: DataFrame) -> DataFrame:
 
     Labels compare as exact text, trailing spaces included; empty text is not NULL.
     """
-    kept = lookup(
+    kept = (
         kept_subjects.select(
             F.col("edition").alias("_kept_edition"),
             F.col("subject").alias("_kept_subject"),
@@ -116,38 +115,17 @@ def keep_subjects(adoptions: DataFrame, kept_subjects: DataFrame) -> DataFrame:
 
 
 def filter_isbns(adoptions: DataFrame, tracked_books: DataFrame, edition: int) -> DataFrame:
-    """Adoption rows of one edition whose ISBN is a tracked ISBN of that edition.
-
-    A short tracked list (checked by its size) becomes an IN filter pushed to the scan; a
-    long one is applied as a semi join.
-    """
+    """Adoption rows of one edition whose ISBN is a tracked ISBN of that edition."""
     tracked = tracked_books.where(F.col("edition") == edition).select("isbn")
     rows = adoptions.where(F.col("edition") == edition)
-    values = small_value_list(tracked, "isbn")
-    if values is not None:
-        return rows.where(F.col("isbn").isin(values))
-    return rows.join(lookup(tracked.distinct()), "isbn", "left_semi").select(*adoptions.columns)
+    return rows.join(tracked, "isbn", "left_semi").select(*adoptions.columns)
 
 
 def corrected_tracked_rows(
     adoptions: DataFrame, tracked_books: DataFrame, isbn_fixes: DataFrame, edition: int
 ) -> DataFrame:
-    """Corrected adoption rows of an edition whose (corrected) ISBN is tracked.
-
-    A row can only qualify if its raw ISBN is tracked or is a wrong ISBN of the edition, so
-    when those candidates are few they filter the raw rows at the scan first; the ISBN
-    correction and the exact tracked filter then run on what is left.
-    """
-    candidates = (
-        tracked_books.where(F.col("edition") == edition).select("isbn")
-        .unionByName(
-            isbn_fixes.where(F.col("edition") == edition).select(F.col("wrong_isbn").alias("isbn"))
-        )
-    )
-    values = small_value_list(candidates, "isbn")
+    """Corrected adoption rows of an edition whose (corrected) ISBN is tracked."""
     rows = adoptions.where(F.col("edition") == edition)
-    if values is not None:
-        rows = rows.where(F.col("isbn").isin(values))
     return filter_isbns(correct_isbns(rows, isbn_fixes), tracked_books, edition)
 
 
@@ -175,7 +153,7 @@ def validate_enrolment(enrolment_counts: DataFrame) -> DataFrame:
         F.when(~is_count_text(s), F.lit("BAD_STUDENTS"))
         .when(~is_count_text(p), F.lit("BAD_PARTICIPANTS"))
         .when(
-            is_digits(s) & is_digits(p) & (parse_count(p) > parse_count(s)),
+            is_digits(s) & is_digits(p) & (digits_value(p) > digits_value(s)),
             F.lit("PARTICIPANTS_GT_STUDENTS"),
         )
     )

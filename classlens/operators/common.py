@@ -5,37 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup lists (tracked books, ISBN fixes, kept subjects, the file listing) are broadcast
-# only while they stay below this many rows; past it the planner picks the join itself.
-LOOKUP_BROADCAST_ROWS = 200_000
-
-
-def lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark a small lookup table for broadcast once its row count is known to be small.
-
-    Broadcasting the lookup keeps a hot key of the large side (one ISBN can hold a tenth of
-    all adoptions) from landing in a single sort-merge task. The count is checked first, so
-    a lookup that grows beyond the bound falls back to a shuffled join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     """Rename every column with a prefix."""
     return df.select([F.col(c).alias(prefix + c) for c in df.columns])
-
-
-# A lookup list up to this many values is inlined as an IN filter, which reaches the
-# Parquet reader (row groups without any of the values are skipped by their statistics
-# and dictionaries).
-INLINE_VALUES = 1_000
-
-
-def small_value_list(df: DataFrame, column: str, max_values: int = INLINE_VALUES) -> list | None:
-    """The distinct non-NULL values of a lookup column, or None when there are more than
-    ``max_values`` (the caller then joins instead)."""
-    values = df.where(F.col(column).isNotNull()).select(column).distinct()
-    if values.count() > max_values:
-        return None
-    return [row[0] for row in values.collect()]

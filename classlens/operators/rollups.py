@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classlens.config import FLAG_PARTICIPANTS_CENSORED, FLAG_STUDENTS_CENSORED
-from classlens.operators.common import lookup
 from classlens.operators.reports import (
     attach_school,
     count_if,
@@ -19,13 +18,6 @@ from classlens.operators.reports import (
     registry_of_year,
 )
 
-# Relative standard deviation of the distinct-count sketches. At 1% the sketch has 16,384
-# registers (about 13 kB per group and task), and estimates of large groups stay five
-# standard deviations inside a 5% error.
-DISTINCT_RSD = 0.01
-# A group estimated below this is recounted exactly: among a handful of values one
-# register collision is already an error of several percent.
-EXACT_BELOW = 1_000
 # Accuracy of the quantile sketches (rank error 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -84,7 +76,7 @@ def tracked_share_by_province(
     adoptions: DataFrame, tracked_books: DataFrame, registry: DataFrame, year: int
 ) -> DataFrame:
     """Per province, the share of registered adopting schools with a tracked book."""
-    tracked = lookup(
+    tracked = (
         tracked_books.where(F.col("edition") == year)
         .select("isbn", F.lit(True).alias("_tracked"))
         .distinct()
@@ -172,7 +164,7 @@ def demand_and_books(
         .groupBy("school_code")
         .agg(F.max(outside).alias("max_non_participants"))
     )
-    kept = lookup(
+    kept = (
         kept_subjects.where(F.col("edition") == year).select("subject").distinct()
     )
     books = (
@@ -216,14 +208,6 @@ def alternative_coverage_by_region(schools: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str], prefix: str):
-    match = None
-    for k in keys:
-        cond = left[k].eqNullSafe(right[prefix + k])
-        match = cond if match is None else match & cond
-    return match
-
-
 def distinct_per_group(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
     """Exact distinct non-NULL values per group, in two map-side combined aggregations.
 
@@ -240,27 +224,6 @@ def distinct_per_group(df: DataFrame, keys: list[str], column: str, alias: str)
     )
 
 
-def sketched_distinct(df: DataFrame, keys: list[str], column: str, alias: str) -> DataFrame:
-    """Estimated distinct non-NULL values per group, for few groups of high cardinality.
-
-    Each group gets a HyperLogLog++ sketch, merged across tasks. Groups estimated below
-    ``EXACT_BELOW`` are then counted exactly over their own rows only (a semi join on their
-    keys, NULL matching NULL), so every reported value stays within the error bound.
-    """
-    estimates = df.groupBy(*keys).agg(
-        F.approx_count_distinct(column, DISTINCT_RSD).alias("_approx")
-    )
-    small = estimates.where(F.col("_approx") < EXACT_BELOW).select(
-        *[F.col(k).alias("_k_" + k) for k in keys]
-    )
-    exact = distinct_per_group(
-        df.join(small, _null_safe_match(df, small, keys, "_k_"), "left_semi"), keys, column, "_exact"
-    ).select(*[F.col(k).alias("_e_" + k) for k in keys], "_exact")
-    return estimates.join(exact, _null_safe_match(estimates, exact, keys, "_e_"), "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias(alias)
-    )
-
-
 def approx_schools_per_isbn(adoptions: DataFrame) -> DataFrame:
     """Distinct schools per edition and ISBN.
 
@@ -286,7 +249,7 @@ def approx_ratio_quantiles(ratios: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def approx_distinct_titles_by_region(adoptions: DataFrame, registry: DataFrame) -> DataFrame:
-    """Estimated distinct titles per edition and region of the school that year.
+    """Distinct titles per edition and region of the school that year.
 
     Registry rows are reduced to distinct (year, school, region) first: repeated registry
     rows would only repeat titles, which a distinct count ignores.
@@ -299,4 +262,4 @@ def approx_distinct_titles_by_region(adoptions: DataFrame, registry: DataFrame)
         (F.col("edition") == F.col("_r_year")) & (F.col("school_code") == F.col("_r_code")),
         "left",
     ).select("edition", "region", "title")
-    return sketched_distinct(pairs, ["edition", "region"], "title", "approx_titles")
+    return distinct_per_group(pairs, ["edition", "region"], "title", "approx_titles")

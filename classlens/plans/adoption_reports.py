@@ -125,6 +125,11 @@ def subject_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.subject_inventory(t.book_adoptions, t.kept_subjects)
 
 
+def adoption_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adoption rows with an empty, zero or currency-prefixed price per edition and level."""
+    return audits.adoption_price_summary(Tables(spark, data_dir).book_adoptions)
+
+
 def orphan_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption rows per edition and file whose school is missing from that year's registry."""
     t = Tables(spark, data_dir)

@@ -22,7 +22,6 @@ from classlens.config import (
 )
 from classlens.operators import reports
 from classlens.operators.cleaning import align_registry, correct_isbns, edition_files, filter_isbns
-from classlens.operators.common import lookup
 from classlens.schemas import ADOPTION_TABLE, LOAD_LOG, REGISTRY_TABLE
 from classlens.sources.sinks import append_rows, compact_partition, read_stored, write_partitions
 from classlens.sources.storage import job_dir
@@ -63,7 +62,9 @@ def edition_rows(
     registry = align_registry(
         raw_registry, source_files, edition.year, edition.sectors, keep_source_file=True
     ).withColumn("edition", F.lit(edition.year))
-    adoptions = raw_adoptions.where(F.col("edition") == edition.year)
+    listed = edition_files(source_files, edition.year, DATASET_ADOPTIONS).select("source_file")
+    adoptions = raw_adoptions.where(F.col("edition") == edition.year).join(
+        listed, "source_file", "left_semi")
     if edition.correct_isbns:
         adoptions = correct_isbns(adoptions, isbn_fixes)
     return registry, adoptions.select(*ADOPTION_COLUMNS)
@@ -179,8 +180,8 @@ def refresh_edition(
     # Materialised before the writes below change what "stored" means.
     pending = files.join(done, ["source_file", "dataset"], "left_anti").checkpoint()
     if pending.count() > 0:
-        files_reg = lookup(pending.where(F.col("dataset") == DATASET_REGISTRY).select("source_file"))
-        files_ado = lookup(pending.where(F.col("dataset") == DATASET_ADOPTIONS).select("source_file"))
+        files_reg = pending.where(F.col("dataset") == DATASET_REGISTRY).select("source_file")
+        files_ado = pending.where(F.col("dataset") == DATASET_ADOPTIONS).select("source_file")
         registry, adoptions = edition_rows(
             raw_registry.join(files_reg, "source_file", "left_semi"),
             raw_adoptions.join(files_ado, "source_file", "left_semi"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from classlens.functions.counts import decoded_participants, decoded_students
 from classlens.operators import anomalies, audits, reports, rollups
 from classlens.operators.cleaning import validate_enrolment
 from classlens.plans.expected_sql import (
@@ -92,6 +94,16 @@ def duplicate_enrolment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_enrolment_keys(Tables(spark, data_dir).enrolment_counts)
 
 
+def enrolment_revision_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the counts of restated schools changed from the first to the latest publication."""
+    raw = Tables(spark, data_dir).enrolment_counts
+    return audits.enrolment_revision_deltas(raw.select(
+        "school_year", "school_code", "published_at",
+        decoded_students(F.col("students")).alias("students"),
+        decoded_participants(F.col("students"), F.col("participants")).alias("participants"),
+    ))
+
+
 def invalid_enrolment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolment rows whose counts cannot be decoded or contradict each other, with a reason."""
     return validate_enrolment(Tables(spark, data_dir).enrolment_counts)

@@ -26,7 +26,6 @@ from classlens.config import (
     REGISTRY_COLUMNS,
     REGISTRY_HEADER_NAMES,
 )
-from classlens.operators.common import lookup
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
@@ -71,7 +70,7 @@ def _stamp_listing(df: DataFrame, source_files: DataFrame | None, year_column: b
             df = df.withColumn("school_year", F.lit(None).cast("int"))
         return df
     cols = ["source_file", "published_at"] + (["school_year"] if year_column else [])
-    return df.join(lookup(source_files.select(*cols)), "source_file", "left")
+    return df.join(source_files.select(*cols), "source_file", "left")
 
 
 def read_registry_csv(

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from classlens.config import FLAG_PARTICIPANTS_CENSORED
 from classlens.operators import reports
 from classlens.operators.cleaning import corrected_tracked_rows, decode_enrolment
-from classlens.operators.common import lookup
 from classlens.plans.enrolment_jobs import ENROLMENT_AUDIT, merge_revisions, read_revisions
 from classlens.sources.versions import read_current, write_version
 from classlens.sources.storage import job_dir
@@ -108,7 +107,7 @@ def enrolment_audit_stream(
 ) -> StreamingQuery:
     """Maintain the per-file enrolment load audit over streaming enrolment rows."""
     decoded = decode_enrolment(enrolment_counts)
-    years = lookup(source_files.select("source_file", "school_year"))
+    years = source_files.select("source_file", "school_year")
     audit = (
         decoded.drop("school_year")
         .join(years, "source_file", "left")

@@ -45,8 +45,6 @@ def test_flagship_scan_prunes_columns_and_pushes_the_edition(spark, sf001):
     plan = ar.selected_adoptions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scan = next(l for l in plan.splitlines() if "book_adoptions" in l)
     assert "EqualTo(edition,202425)" in scan
-    # The short tracked list (and the wrong ISBN that corrects into it) reaches the reader.
-    assert "In(isbn, [" in scan
     assert "ReadSchema: struct<school_code:string,isbn:string,title:string,edition:int>" in scan
 
 
