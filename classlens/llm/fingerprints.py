@@ -44,17 +44,22 @@ def _draws(spark: SparkSession) -> DataFrame:
     )
 
 
-def sample_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per ``keys`` with ``samples``, the text's fingerprint as short hashes.
+def _words(text: Column) -> Column:
+    return F.split(text, r"[^\p{L}\p{N}]+")
+
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
+def _smallest_draws(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """For each ``keys``, the smallest value of every sample over its ``term`` and ``n`` rows.
 
-    Terms are the lower-cased words, weighted 1 + ln(count). A text that starts or ends
-    without a letter or digit, or is empty, also has an empty term. If ``texts`` is already partitioned by one of the keys, nothing is shuffled.
+    A term weighs 1 + ln(n). The empty term has no weight: it only keeps texts without words.
     """
-    draws = _draws(texts.sparkSession)
-    terms = texts.select(*keys, F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term"))
-    counted = terms.groupBy(*keys, F.xxhash64("term").alias("term")).agg(
-        F.ln(1 + F.ln(F.count("*"))).alias("log_weight"))
-    drawn = counted
+    draws = _draws(counted.sparkSession)
+    weight = F.when(F.col("term") != _term(F.lit("")), F.ln(1 + F.ln("n")))
+    drawn = counted.select(*keys, "term", weight.alias("log_weight"))
     for part, name in ((0, "r"), (12, "log_c"), (24, "b")):
         slot = F.shiftrightunsigned("term", part).bitwiseAND(F.lit(DRAWS - 1))
         drawn = drawn.withColumn("slot", slot).join(
@@ -65,10 +70,68 @@ def sample_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
         t = F.floor(F.col("log_weight") / r + b)
         return F.min(F.col("log_c")[i] - r * (t - b + 1)).alias(f"s{i}")
 
-    # The kept value names its term and level, so comparing values compares them.
     mins = drawn.groupBy(*keys).agg(*[smallest(i) for i in range(SAMPLES)])
-    short = F.array(*[F.xxhash64(f"s{i}").bitwiseAND(F.lit(0xFFFF)) for i in range(SAMPLES)])
-    return mins.select(*keys, short.alias("samples"))
+    return mins.select(*keys, F.array(*[f"s{i}" for i in range(SAMPLES)]).alias("least"))
+
+
+def _short(least: Column) -> Column:
+    """The smallest values as short hashes. A value names its term and level, so comparing
+    values compares them."""
+    return F.transform(least, lambda v: F.xxhash64(v).bitwiseAND(F.lit(0xFFFF)))
+
+
+def sample_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` with ``samples``, the text's fingerprint as short hashes.
+
+    Terms are the lower-cased words, weighted 1 + ln(count); all texts without words have the
+    same fingerprint. If ``texts`` is already partitioned by one of the keys, nothing is
+    shuffled.
+    """
+    words = texts.select(*keys, F.explode(_words(F.coalesce("text", F.lit("")))).alias("word"))
+    counted = words.groupBy(*keys, _term(F.col("word")).alias("term")).agg(
+        F.count("*").alias("n"))
+    return _smallest_draws(counted, keys).select(*keys, _short(F.col("least")).alias("samples"))
+
+
+def sample_edits(edits: DataFrame, keys: list[str]) -> DataFrame:
+    """Fingerprints of texts and of their edited forms, which share their ``start``.
+
+    ``edits`` has ``start``, ``end`` and ``new_end``. Returns ``own`` and ``edited``, equal to
+    what ``sample_terms`` finds for ``start || end`` and ``start || new_end``; terms that
+    occur equally often in both are drawn once.
+    """
+    # The last word of the start may go on in either end.
+    split = edits.select(*keys, _words(F.col("start")).alias("words"), "end", "new_end")
+    last = F.element_at("words", -1)
+
+    def group(in_own: int, in_edited: int, words: Column) -> Column:
+        return F.struct(F.lit(in_own).alias("in_own"), F.lit(in_edited).alias("in_edited"),
+                        words.alias("words"))
+
+    groups = split.select(*keys, F.inline(F.array(
+        group(1, 1, F.slice("words", F.lit(1), F.size("words") - 1)),
+        group(1, 0, _words(F.concat(last, "end"))),
+        group(0, 1, _words(F.concat(last, "new_end"))))))
+    words = groups.select(*keys, "in_own", "in_edited", F.explode("words").alias("word"))
+    counted = words.groupBy(*keys, _term(F.col("word")).alias("term")).agg(
+        F.sum("in_own").alias("n_own"), F.sum("in_edited").alias("n_edited"))
+    same = F.col("n_own") == F.col("n_edited")
+
+    def count(side: Column, n: Column) -> Column:
+        return F.struct(side.alias("side"), n.alias("n"))
+
+    rows = counted.select(*keys, "term", F.inline(F.array(
+        count(F.when(same, "both").otherwise("own"), F.col("n_own")),
+        count(F.lit("edited"), F.when(same, 0).otherwise(F.col("n_edited")))))).filter("n > 0")
+    least = _smallest_draws(rows, [*keys, "side"]).groupBy(*keys).agg(*[
+        F.max(F.when(F.col("side") == side, F.col("least"))).alias(side)
+        for side in ("own", "edited", "both")])
+
+    def joined(side: str) -> Column:
+        return _short(F.zip_with(F.coalesce(side, "both"), F.coalesce("both", side),
+                                 lambda x, y: F.least(x, y)))
+
+    return least.select(*keys, joined("own").alias("own"), joined("edited").alias("edited"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -124,20 +187,15 @@ def fingerprint_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     replaced by the start of the next document), and how alike they are."""
     line = with_next(read_table(spark, data_dir, "documents"))
     n, taken = F.length("text"), F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - taken),
-                      F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), taken))
-    lines = line.withColumn("edited", edited)
+    lines = line.select(
+        "part", "place", "guest", "doc_id", n.cast("long").alias("n_chars"),
+        F.substring("text", F.lit(1), n - taken).alias("start"),
+        F.substring("text", n - taken + 1, taken).alias("end"),
+        F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), taken).alias("new_end"))
     facts = lines.filter("not guest").select(
-        "part", "place", "doc_id", n.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"))
-    texts = lines.select("part", "place", F.explode(F.array(
-        F.struct(F.lit(0).alias("version"), "text"),
-        F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("t")).select(
-            "part", "place", "t.version", "t.text")
-    prints = sample_terms(texts, ["part", "place", "version"])
-    both = prints.groupBy("part", "place").agg(
-        F.max(F.when(F.col("version") == 0, F.col("samples"))).alias("own"),
-        F.max(F.when(F.col("version") == 1, F.col("samples"))).alias("edited"))
+        "part", "place", "doc_id", "n_chars",
+        F.sha2(F.concat("start", "new_end"), 256).alias("edited_sha256"))
+    both = sample_edits(lines, ["part", "place"])
     after = F.lead("own").over(W.partitionBy("part").orderBy("place"))
     return facts.join(both.withColumn("after", after), ["part", "place"]).select(
         "doc_id", "n_chars", "edited_sha256",

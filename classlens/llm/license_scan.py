@@ -4,7 +4,8 @@ A text's five-word shingles are cut into windows twice as long as a notice, half
 so that every notice lies whole in one of them. A window retrieves the notices that share the
 smallest value of at least one of many hash functions; how many is set so that a window
 holding a notice retrieves it with a probability of at least ``RECALL``. Retrieved notices
-are then compared exactly. Everything is a DataFrame expression on one row: nothing is
+are then compared exactly. Only windows with a word that no match can lack are looked at. Only windows with a word that no match can lack are looked at.
+Everything is a DataFrame expression on one row: nothing is
 shuffled.
 """
 
@@ -75,6 +76,16 @@ def marker_words(notices: dict[str, str]) -> list[str]:
     return sorted(chosen)
 
 
+def _split(text: Column) -> Column:
+    """The words of a text, as ``_words`` finds them."""
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _shingles(words: Column) -> Column:
     """Hashes of every five-word run; a shorter text is one run, an empty one has none."""
     n = F.size(words)
@@ -84,22 +95,41 @@ def _shingles(words: Column) -> Column:
     return F.when(n > 0, runs).otherwise(F.expr("cast(array() as array<bigint>)"))
 
 
+def _window_starts(words: Column, markers: list[str], step: int) -> Column:
+    """Starts of the windows of ``2 * step`` shingles that hold a marker word. A window
+    starts every ``step`` shingles, a power of two."""
+    bits = step.bit_length() - 1
+    final = F.shiftright(F.greatest(F.lit(0), F.size(words) - SHINGLE), bits)
+
+    def around(place: Column) -> Column:
+        least = F.greatest(F.lit(0), place - (2 * step + SHINGLE - 2)) + (step - 1)
+        return F.sequence(F.shiftright(least, bits), F.least(F.shiftright(place, bits), final))
+
+    places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(markers), i)))
+    return F.transform(F.array_distinct(F.flatten(F.transform(places, around))),
+                       lambda k: k * step + 1)
+
+
 def _judge(
-    shingles: Column, width: int, seeds: Column, templates: Column
+    words: Column, width: int, seeds: Column, templates: Column
 ) -> Callable[[Column], Column]:
     """For a window's start: the templates it retrieves and contains."""
 
     def judge(start: Column) -> Column:
-        window = F.slice(shingles, start, width)
-        smallest = F.transform(seeds, lambda s: F.array_min(
-            F.transform(window, lambda h: h.bitwiseXOR(s))))
-        retrieved = F.transform(F.array(smallest), lambda mins: F.filter(
-            templates, lambda t: F.exists(
-                F.zip_with(mins, t["least"], lambda x, y: x == y), lambda same: same)))[0]
-        return F.filter(F.transform(retrieved, lambda t: F.struct(
-            t["name"].alias("name"),
-            (F.size(F.array_intersect(window, t["own"])) / F.size(t["own"])).alias("containment"),
-            start.alias("window"))), lambda m: m["containment"] >= CONTAINMENT)
+        def compare(window: Column) -> Column:
+            smallest = F.transform(seeds, lambda s: F.array_min(
+                F.transform(window, lambda h: h.bitwiseXOR(s))))
+            retrieved = _with(smallest, lambda mins: F.filter(
+                templates, lambda t: F.exists(
+                    F.zip_with(mins, t["least"], lambda x, y: x == y), lambda same: same)))
+            return F.filter(F.transform(retrieved, lambda t: F.struct(
+                t["name"].alias("name"),
+                (F.size(F.array_intersect(window, t["own"])) / F.size(t["own"])).alias(
+                    "containment"),
+                start.alias("window"))), lambda m: m["containment"] >= CONTAINMENT)
+
+        return _with(F.slice(words, start, width + SHINGLE - 1),
+                     lambda part: _with(_shingles(part), compare))
 
     return judge
 
@@ -112,17 +142,16 @@ def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Dat
     per input row. Null and empty texts have none.
     """
     spark = documents.sparkSession
-    hashed = spark.range(1).select(*[
-        F.array_distinct(_shingles(F.array(*[F.lit(w) for w in _words(t)]))).alias(name)
-        for name, t in notices.items()
-    ]).first()
+    texts = spark.createDataFrame(list(notices.items()), "name string, notice string")
+    hashed = dict(texts.select("name", F.array_distinct(
+        _with(_split(F.col("notice")), _shingles))).collect())
     draw = random.Random(8128)
     groups: dict[int, list[str]] = {}
     for name in notices:
         groups.setdefault(1 << (len(hashed[name]) - 1).bit_length(), []).append(name)
 
-    split = F.split(F.lower("text"), "[^a-z0-9]+")
-    marked = F.col("text").rlike("(?i)" + "|".join(marker_words(notices)))
+    markers = marker_words(notices)
+    marked = F.col("text").rlike("(?i)" + "|".join(markers))
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     longs = T.ArrayType(T.LongType())
@@ -145,16 +174,13 @@ def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES) -> Dat
     known = spark.createDataFrame([tuple(values)], T.StructType(fields))
     docs = docs.withColumn("known", known.select(F.struct(*known.columns)).scalar())
 
-    def matches_of(shingles: Column) -> Column:
-        last = F.greatest(F.lit(1), F.size(shingles))
+    def matches_of(words: Column) -> Column:
         return F.array_sort(F.concat(*[F.flatten(F.transform(
-            F.sequence(F.lit(1), last, F.lit(step)),
-            _judge(shingles, 2 * step, F.col(f"known.seeds{step}"), F.col(f"known.notices{step}"))
+            _window_starts(words, markers, step),
+            _judge(words, 2 * step, F.col(f"known.seeds{step}"), F.col(f"known.notices{step}"))
         )) for step in steps]))
 
-    # Inside the function the words are parted and hashed once, not for every window.
-    matches = F.when(marked, F.transform(F.array(_shingles(
-        F.filter(split, lambda w: w != ""))), matches_of)[0])
+    matches = F.when(marked, _with(_split(F.col("text")), matches_of))
     none = F.expr("cast(array() as array<struct<name: string, containment: double, window: int>>)")
     return docs.select("doc_id", F.coalesce(matches, none).alias("matches")).select(
         "doc_id",

@@ -99,33 +99,32 @@ class Transducer:
         return fit
 
     def _merge_path(self, word: str) -> list[str]:
-        """The path of a merge vocabulary. Every start of a word has one path, so a single
-        last piece is kept for each place."""
+        """The path of a merge vocabulary, trying the longest piece first. Every start of a
+        word has one path, so a place that leads nowhere is never tried again."""
         arcs, lengths, fits, n = self.arcs, self.lengths, self.fits, len(word)
-        last: list[str | None] = [None] * (n + 1)
-        last[0] = ""
-        for at in range(n):
-            before = last[at]
-            if before is None:
-                return self._merged(word)
+        path: list[str] = []
+        dead: set[int] = set()
+        before, at = "", 0
+        while at < n:
             known = fits.get(before, _NOTHING)
             for length in lengths.get(word[at : at + 2], _ONE):
                 end = at + length
-                if end <= n and last[end] is None:
-                    part = word[at:end]
-                    if length == 1 or part in arcs:
-                        fit = known.get(part)
-                        if fit is None:
-                            fit = self._may_follow(before, part)
-                        if fit:
-                            last[end] = part
-        path, end = [], n
-        while end:
-            if last[end] is None:
-                return self._merged(word)
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+                part = word[at:end]
+                if end <= n and end not in dead and (length == 1 or part in arcs):
+                    fit = known.get(part)
+                    if fit is None:
+                        fit = self._may_follow(before, part)
+                    if fit:
+                        path.append(part)
+                        before, at = part, end
+                        break
+            else:
+                if not path:
+                    return self._merged(word)
+                dead.add(at)
+                at -= len(path.pop())
+                before = path[-1] if path else ""
+        return path
 
     def _light_path(self, word: str) -> list[str]:
         """The path of least weight in a unigram vocabulary."""
