@@ -16,6 +16,6 @@ Layout:
   restatement merge.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"
 
 __all__ = ["config", "__version__"]

@@ -3,9 +3,7 @@
 A cohort school's usable enrolment rows form a series ordered by year. Consecutive usable
 rows are compared with a symmetric relative change; a change past the threshold, or a share
 moving to or from zero, is a jump, and a school with any jump has every one of its rows
-flagged as temporally inconsistent. The listing queries (pairs, series, histories) use
-windows and groups by school; the flagging job pairs rows through a global sort, so no
-school, however many rows it holds, is processed by a single task.
+flagged as temporally inconsistent. Windows and groups are by school, which has a few rows a year.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 
 from classlens.config import COHORT_YEARS, FLAG_TEMPORAL_INCONSISTENCY, JUMP_THRESHOLD
 from classlens.functions.series import cycle_years, history_line, jump, symmetric_change
-from classlens.sources.storage import shared_dir
 
 SERIES_ORDER = ["school_year", "students", "participants"]
 
@@ -180,58 +177,6 @@ def cycle_length(cohort: DataFrame, ignore_case: bool = False) -> DataFrame:
     )
 
 
-def _previous_ids(indexed: DataFrame) -> DataFrame:
-    """Attach to each row of a globally sorted, id-numbered frame the id of the row before it.
-
-    Ids from ``monotonically_increasing_id`` are consecutive inside a partition (the
-    partition index sits in the bits above 33). A partition's first row follows the last
-    row of the previous non-empty partition, which comes from a table with one row per
-    partition, bounded by the number of shuffle partitions and therefore broadcast.
-    """
-    part = F.shiftright(F.col("_id"), 33)
-    bounds = indexed.groupBy(part.alias("_part")).agg(
-        F.min("_id").alias("_first"), F.max("_id").alias("_last")
-    )
-    listed = bounds.agg(F.sort_array(F.collect_list(F.struct("_part", "_first", "_last"))).alias("_b"))
-    steps = listed.select(F.posexplode("_b").alias("_i", "_p"), "_b").select(
-        F.col("_p._part").alias("_part"),
-        F.col("_p._first").alias("_first"),
-        F.when(F.col("_i") > 0, F.try_element_at("_b", F.col("_i"))["_last"]).alias("_prev_last"),
-    )
-    with_part = indexed.withColumn("_part", part).join(F.broadcast(steps), "_part")
-    prev_id = F.when(F.col("_id") == F.col("_first"), F.col("_prev_last")).otherwise(F.col("_id") - 1)
-    return with_part.withColumn("_prev_id", prev_id).drop("_part", "_first", "_prev_last")
-
-
-def jumping_schools(shares: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
-    """Schools with a jump between consecutive usable shares, without a per-school task.
-
-    ``shares`` holds usable rows (school_code, school_year, students, participants, ratio).
-    Exact copies are collapsed first: two equal shares never jump, so copies cannot change
-    the verdict. The rows are then sorted globally, which range-partitions them so that a
-    school holding a large part of all rows is split across tasks; after numbering (and a
-    checkpoint, so the numbering is fixed), each row meets the row before it through an
-    equi join on the unique row id, and a pair counts when both rows belong to one school.
-    """
-    spark = shares.sparkSession
-    shared_dir(spark)
-    distinct = shares.select("school_code", *SERIES_ORDER, "ratio").distinct()
-    indexed = (
-        distinct.orderBy("school_code", *SERIES_ORDER)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    linked = _previous_ids(indexed)
-    prev = indexed.select(
-        F.col("_id").alias("_prev_id"),
-        F.col("school_code").alias("_prev_code"),
-        F.col("ratio").alias("_prev_ratio"),
-    )
-    pairs = linked.join(prev, "_prev_id").where(F.col("_prev_code") == F.col("school_code"))
-    jumped = jump(symmetric_change(F.col("ratio"), F.col("_prev_ratio")), threshold)
-    return pairs.where(jumped).select("school_code").distinct()
-
-
 def find_anomalies(
     enrolment: DataFrame,
     registry: DataFrame,
@@ -240,17 +185,15 @@ def find_anomalies(
 ) -> DataFrame:
     """Flag every row of cohort schools whose usable share jumps between consecutive rows.
 
-    The usable shares of cohort schools are checked by ``jumping_schools``, which never
-    gathers one school into a single task, and every enrolment row of a flagged school
-    gets the temporal-inconsistency flag (replacing a censoring flag). Other rows, including
+    Exact copies are dropped before rows are paired, since equal shares never jump. Every
+    enrolment row of a flagged school gets the temporal-inconsistency flag (replacing a censoring flag). Other rows, including
     those of schools outside the cohort, keep their flag; no row is added or dropped.
     Running it on its own output gives the same rows, since flagged rows are no longer
     usable and their schools stay flagged.
     """
-    shares = participation_ratios(enrolment).join(
-        cohort_codes(registry, years), "school_code", "left_semi"
-    )
-    flagged = jumping_schools(shares, threshold).withColumn("_flagged", F.lit(True))
+    shares = participation_ratios(enrolment).distinct()
+    changes = ratio_changes(shares, cohort_codes(registry, years), threshold)
+    flagged = flagged_schools(changes).withColumn("_flagged", F.lit(True))
     marked = enrolment.join(flagged, "school_code", "left")
     return marked.select(
         "school_year", "school_code", "students", "participants",

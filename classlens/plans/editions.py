@@ -1,10 +1,10 @@
 """Yearly edition builds: load registry and adoption extracts, clean them, write the tables.
 
-Both tables are partitioned by ``edition`` and ``source_file``. A build replaces exactly the
-partitions of the files it loads (dynamic partition overwrite, committed when every task has
-succeeded), so a rerun, or a rerun after a stop at any point, leaves one copy of each file's
-rows and never touches another edition. The incremental refresh loads only files not yet
-stored and keeps a durable log of loaded files, so restarts neither skip nor double a file.
+Each edition has its own registry and adoption table, partitioned by ``source_file``. A build
+writes a new version of both, so a rerun leaves one copy of each file's rows, none of a file
+that has left the edition, and never touches another edition. The incremental refresh adds
+the files not yet stored to the current version and keeps a durable log of loaded files, so
+restarts neither skip nor double a file.
 """
 
 from __future__ import annotations
@@ -21,21 +21,28 @@ from classlens.config import (
     Edition,
 )
 from classlens.operators import reports
-from classlens.operators.cleaning import align_registry, correct_isbns, edition_files, filter_isbns
+from classlens.operators.cleaning import (
+    align_registry,
+    correct_isbns,
+    decode_enrolment,
+    edition_files,
+    filter_isbns,
+)
 from classlens.schemas import ADOPTION_TABLE, LOAD_LOG, REGISTRY_TABLE
-from classlens.sources.sinks import append_rows, compact_partition, read_stored, write_partitions
+from classlens.sources.sinks import append_rows, read_stored, write_partitions
 from classlens.sources.storage import job_dir
 from classlens.sources.tables import Tables
+from classlens.sources.versions import current, read_current, write_version
 
-PARTITIONS = ["edition", "source_file"]
+PARTITIONS = ["source_file"]
 
 
-def registry_path(warehouse: str) -> str:
-    return f"{warehouse}/registry"
+def registry_table(warehouse: str, year: int) -> str:
+    return f"{warehouse}/registry/{year}"
 
 
-def adoptions_path(warehouse: str) -> str:
-    return f"{warehouse}/adoptions"
+def adoptions_table(warehouse: str, year: int) -> str:
+    return f"{warehouse}/adoptions/{year}"
 
 
 def load_log_path(warehouse: str) -> str:
@@ -71,15 +78,20 @@ def edition_rows(
 
 
 def stored_registry(spark: SparkSession, warehouse: str, year: int) -> DataFrame:
-    return read_stored(spark, registry_path(warehouse), REGISTRY_TABLE).where(
-        F.col("edition") == year
-    )
+    return read_current(spark, registry_table(warehouse, year), REGISTRY_TABLE)
 
 
 def stored_adoptions(spark: SparkSession, warehouse: str, year: int) -> DataFrame:
-    return read_stored(spark, adoptions_path(warehouse), ADOPTION_TABLE).where(
-        F.col("edition") == year
-    )
+    return read_current(spark, adoptions_table(warehouse, year), ADOPTION_TABLE)
+
+
+def add_files(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Add the files whose rows are given to the current version of ``table``."""
+    found = current(spark, table)
+    if found is None:
+        write_version(spark, rows, table, PARTITIONS)
+    else:
+        write_partitions(rows, found[1], PARTITIONS)
 
 
 def stored_file_counts(spark: SparkSession, warehouse: str, year: int) -> DataFrame:
@@ -105,13 +117,15 @@ def register_views(
     warehouse: str,
     year: int,
     tracked_books: DataFrame | None = None,
+    enrolment: DataFrame | None = None,
 ) -> None:
     """Publish an edition's tables and report views for SQL.
 
     ``schools`` and ``adoptions`` are the stored tables of the edition; the report views
     (``primary_adoptions``, ``classes_per_school`` and, given the tracked books,
     ``selected_adoptions`` and ``adoptions_with_institute``) are lazy DataFrames over them,
-    registered in dependency order.
+    registered in dependency order. Decoded enrolment rows, if given, are published as
+    ``enrolment``, with ``enrolment_summary`` and ``coverage_report`` over them.
     """
     schools = stored_registry(spark, warehouse, year).drop("edition", "source_file")
     adoptions = stored_adoptions(spark, warehouse, year)
@@ -128,6 +142,11 @@ def register_views(
         reports.adoptions_with_institute(selected, schools).createOrReplaceTempView(
             "adoptions_with_institute"
         )
+    if enrolment is not None:
+        enrolment.createOrReplaceTempView("enrolment")
+        summary = reports.enrolment_summary(enrolment, schools)
+        summary.createOrReplaceTempView("enrolment_summary")
+        reports.coverage_report(summary).createOrReplaceTempView("coverage_report")
 
 
 def build_edition(
@@ -139,13 +158,14 @@ def build_edition(
     warehouse: str,
     edition: Edition,
     tracked_books: DataFrame | None = None,
+    enrolment: DataFrame | None = None,
 ) -> DataFrame:
     """Build one edition into ``warehouse`` and return the rows stored per loaded file."""
     registry, adoptions = edition_rows(raw_registry, raw_adoptions, source_files, isbn_fixes, edition)
-    write_partitions(registry, registry_path(warehouse), PARTITIONS)
-    write_partitions(adoptions, adoptions_path(warehouse), PARTITIONS)
+    write_version(spark, registry, registry_table(warehouse, edition.year), PARTITIONS)
+    write_version(spark, adoptions, adoptions_table(warehouse, edition.year), PARTITIONS)
     if edition.publish_views:
-        register_views(spark, warehouse, edition.year, tracked_books)
+        register_views(spark, warehouse, edition.year, tracked_books, enrolment)
     files = edition_file_list(source_files, edition)
     return file_counts(files, stored_file_counts(spark, warehouse, edition.year))
 
@@ -179,18 +199,18 @@ def refresh_edition(
     )
     # Materialised before the writes below change what "stored" means.
     pending = files.join(done, ["source_file", "dataset"], "left_anti").checkpoint()
-    if pending.count() > 0:
-        files_reg = pending.where(F.col("dataset") == DATASET_REGISTRY).select("source_file")
-        files_ado = pending.where(F.col("dataset") == DATASET_ADOPTIONS).select("source_file")
+    # The listing names a few dozen files, so their names go to the scan as a filter.
+    names = [row["source_file"] for row in pending.select("source_file").collect()]
+    if names:
         registry, adoptions = edition_rows(
-            raw_registry.join(files_reg, "source_file", "left_semi"),
-            raw_adoptions.join(files_ado, "source_file", "left_semi"),
+            raw_registry.where(F.col("source_file").isin(names)),
+            raw_adoptions.where(F.col("source_file").isin(names)),
             source_files,
             isbn_fixes,
             edition,
         )
-        write_partitions(registry, registry_path(warehouse), PARTITIONS)
-        write_partitions(adoptions, adoptions_path(warehouse), PARTITIONS)
+        add_files(spark, registry, registry_table(warehouse, year))
+        add_files(spark, adoptions, adoptions_table(warehouse, year))
     stored_now = stored_file_counts(spark, warehouse, year)
     counts = file_counts(files, stored_now)
     # Files now stored, or just loaded (an empty file stores no rows), that the log lacks.
@@ -206,15 +226,19 @@ def refresh_edition(
 
 
 def compact_edition(
-    source: DataFrame, destination: str, year: int, n_files: int
-) -> None:
-    """Write one edition's adoption rows to ``destination`` as at most ``n_files`` files.
+    spark: SparkSession, source: DataFrame, destination: str, year: int, n_files: int
+) -> DataFrame:
+    """Write one edition's adoption rows as at most ``n_files`` files and read them back.
 
-    The edition's partition is replaced only when the rewrite has fully succeeded; other
-    editions already stored there are untouched.
+    The rows become a new version of ``<destination>/<year>``: until the rewrite has fully
+    succeeded the old one stays readable, and other editions are untouched.
     """
+    if n_files < 1:
+        raise ValueError("n_files must be at least 1")
     rows = source.where(F.col("edition") == year).select(*ADOPTION_COLUMNS)
-    compact_partition(rows, destination, ["edition"], n_files)
+    table = f"{destination}/{year}"
+    write_version(spark, rows.repartition(n_files), table)
+    return read_current(spark, table, ADOPTION_TABLE).select(*ADOPTION_COLUMNS)
 
 
 def _build(spark: SparkSession, data_dir: str, edition: Edition, views: bool) -> DataFrame:
@@ -222,6 +246,7 @@ def _build(spark: SparkSession, data_dir: str, edition: Edition, views: bool) ->
     return build_edition(
         spark, t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes,
         job_dir(spark, data_dir, "editions"), edition, t.tracked_books if views else None,
+        decode_enrolment(t.enrolment_counts) if views else None,
     )
 
 
@@ -240,7 +265,7 @@ def refresh_edition_files(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return refresh_edition(
         spark, t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes,
-        job_dir(spark, data_dir, "refreshed"), EDITION_2024,
+        job_dir(spark, data_dir, "editions"), EDITION_2024,
     )
 
 
@@ -248,10 +273,7 @@ def compact_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the 2024/25 adoption rows as four files and read them back."""
     t = Tables(spark, data_dir)
     destination = f"{job_dir(spark, data_dir, 'compacted')}/adoptions"
-    compact_edition(t.book_adoptions, destination, EDITION_2024.year, n_files=4)
-    return read_stored(spark, destination, ADOPTION_TABLE).where(
-        F.col("edition") == EDITION_2024.year
-    ).select(*ADOPTION_COLUMNS)
+    return compact_edition(spark, t.book_adoptions, destination, EDITION_2024.year, n_files=4)
 
 
 _FILE_COUNTS = """

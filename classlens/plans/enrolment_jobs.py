@@ -18,6 +18,7 @@ from classlens.operators.cleaning import validate_enrolment as invalid_rows
 from pyspark.sql import types as T
 
 from classlens.schemas import ENROLMENT_TABLE, RAW_ENROLMENT
+from classlens.sources.sinks import append_rows, read_stored
 from classlens.sources.versions import read_current, write_version
 from classlens.sources.storage import job_dir
 from classlens.sources.tables import Tables
@@ -50,6 +51,9 @@ QUARANTINE = T.StructType(
 )
 
 
+YEARS = T.StructType([T.StructField("school_year", T.IntegerType())])
+
+
 def enrolment_table(warehouse: str) -> str:
     return f"{warehouse}/enrolment"
 
@@ -103,22 +107,35 @@ def quarantine(spark: SparkSession, raw_enrolment: DataFrame, warehouse: str) ->
     return rows.select(*QUARANTINE.fieldNames())
 
 
+def _stored_years(spark: SparkSession, table: str) -> list[int | None]:
+    """The school years a latest-counts table holds, a few in all."""
+    return [row[0] for row in read_stored(spark, f"{table}/_years", YEARS).distinct().collect()]
+
+
 def read_revisions(spark: SparkSession, table: str) -> DataFrame:
     """The current latest-counts table (empty before the first merge)."""
-    return read_current(spark, table, RAW_ENROLMENT).select(*REVISION_COLUMNS)
+    rows = spark.createDataFrame([], RAW_ENROLMENT)
+    for year in _stored_years(spark, table):
+        rows = rows.unionByName(read_current(spark, f"{table}/{year}", RAW_ENROLMENT))
+    return rows.select(*REVISION_COLUMNS)
 
 
 def merge_revisions(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
     """Merge enrolment rows into the stored table so each school and year keeps its latest
     published counts.
 
-    The merge of the current version and the incoming rows is written as a new version; a
-    stop before its commit leaves the previous version current. Merging the same rows
-    again, or in another order, gives the same rows.
+    Every school year is a versioned table of its own, and only the years among the incoming
+    rows are rewritten. A stop before a year's commit leaves its previous version current.
+    Merging the same rows again, or in another order, gives the same rows.
     """
-    stored = read_revisions(spark, table)
-    merged = latest_revisions(stored.unionByName(incoming.select(*REVISION_COLUMNS)))
-    write_version(spark, merged, table, ["school_year"])
+    known = _stored_years(spark, table)
+    for (year,) in incoming.select("school_year").distinct().collect():
+        stored = read_current(spark, f"{table}/{year}", RAW_ENROLMENT)
+        arrived = incoming.where(F.col("school_year").eqNullSafe(year))
+        merged = latest_revisions(stored.unionByName(arrived.select(*REVISION_COLUMNS)))
+        write_version(spark, merged, f"{table}/{year}")
+        if year not in known:
+            append_rows(spark.createDataFrame([(year,)], YEARS), f"{table}/_years")
     return read_revisions(spark, table)
 
 

@@ -21,7 +21,8 @@ def build_session(
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session; ``checkpoint_dir`` must be shared by all executors."""
+    """Create (or reuse) a session; ``checkpoint_dir`` must be shared by all
+    executors. Jobs find their stored tables there again in a later session."""
     builder = (
         SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
@@ -32,11 +33,13 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+    if checkpoint_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

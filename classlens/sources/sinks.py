@@ -40,17 +40,3 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schema)
-
-
-def compact_partition(
-    df: DataFrame, path: str, partition_by: Sequence[str], n_files: int
-) -> None:
-    """Rewrite the partitions of ``df`` as at most ``n_files`` files each.
-
-    Rows are spread round-robin over ``n_files`` tasks (deterministic on retry, since Spark
-    sorts before a round-robin exchange), each writing one file per partition. The old files
-    are replaced only when the job commits.
-    """
-    if n_files < 1:
-        raise ValueError("n_files must be at least 1")
-    write_partitions(df.repartition(n_files), path, partition_by)

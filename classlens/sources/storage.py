@@ -13,8 +13,6 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from classlens import __version__
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder jobs write below.
@@ -37,8 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """A folder for ``job``'s tables over the extracts in ``data_dir``.
 
-    The path carries the library version, so stream state and logs written by a different
-    version of a plan are never resumed by this one.
+    The path stays the same between sessions and releases, so stored tables and logs are
+    found again.
     """
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/classlens/{__version__}/{key}/{job}"
+    return f"{shared_dir(spark)}/classlens/tables/{key}/{job}"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from classlens import __version__
 from classlens.config import FLAG_PARTICIPANTS_CENSORED
 from classlens.operators import reports
 from classlens.operators.cleaning import corrected_tracked_rows, decode_enrolment
@@ -144,6 +145,11 @@ def enrolment_revisions_stream(
     return _run(enrolment_counts, checkpoint, "append", publish, available_now)
 
 
+def _progress(base: str) -> str:
+    # A stream's state fits one release of its plan; another release starts over.
+    return f"{base}/checkpoint-{__version__}"
+
+
 def _arrivals(t: Tables, name: str) -> str:
     # The extract files of a table as they arrive: the table's own files, matched by a glob
     # so that a single-file table and a folder of files are read alike.
@@ -157,7 +163,7 @@ def stream_selected_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = file_stream(spark, _arrivals(t, "book_adoptions"), t.book_adoptions.schema)
     selected_adoptions_stream(
         stream.where(F.col("edition") == REPORT_YEAR), edition_registry(t), t.tracked_books,
-        t.isbn_fixes, REPORT_YEAR, f"{base}/report", f"{base}/checkpoint",
+        t.isbn_fixes, REPORT_YEAR, f"{base}/report", _progress(base),
     )
     report = read_current(spark, f"{base}/report", REPORT)
     return reports.order_by_classes(report).select(*reports.SELECTED_COLUMNS)
@@ -168,7 +174,7 @@ def stream_enrolment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     base = job_dir(spark, data_dir, "stream_enrolment_audit")
     stream = file_stream(spark, _arrivals(t, "enrolment_counts"), t.enrolment_counts.schema)
-    enrolment_audit_stream(stream, t.source_files, f"{base}/audit", f"{base}/checkpoint")
+    enrolment_audit_stream(stream, t.source_files, f"{base}/audit", _progress(base))
     return read_current(spark, f"{base}/audit", ENROLMENT_AUDIT).select(
         *ENROLMENT_AUDIT.fieldNames()
     )
@@ -180,5 +186,5 @@ def stream_enrolment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, data_dir, "stream_enrolment_revisions")
     table = f"{base}/enrolment_latest"
     stream = file_stream(spark, _arrivals(t, "enrolment_counts"), t.enrolment_counts.schema)
-    enrolment_revisions_stream(stream, table, f"{base}/checkpoint")
+    enrolment_revisions_stream(stream, table, _progress(base))
     return read_revisions(spark, table)

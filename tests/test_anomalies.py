@@ -172,37 +172,12 @@ def test_cycle_length_can_ignore_case(spark):
     assert got == {"B": 3, "E": 3, "L": 5}
 
 
-def test_jump_check_splits_a_hot_school_and_agrees_with_the_series(spark):
-    # Made-up enrolment: school H holds most rows, all with the share 1/2, plus one planted
-    # jump in the middle of its series; J holds a steady series; K jumps once.
-    rows = []
-    for i in range(3000):
-        s = 10 + i
-        rows.append(("H", 202122 + (i % 3) * 101, str(2 * s), str(s)))
-    rows.append(("H", 202223, "2000", "1990"))
-    rows += [("J", 202122, "100", "50"), ("J", 202223, "100", "52"),
-             ("K", 202122, "100", "10"), ("K", 202223, "100", "90")]
-    decoded = decode_enrolment(enrolment(spark, rows))
-    reg = registry(spark, "HJK")
-    shares = anomalies.participation_ratios(decoded)
-    # Keep the small range partitions apart so rows are linked across partitions.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        check_hot_school(spark, shares, reg)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-def check_hot_school(spark, shares, reg):
-    fast = {r.school_code for r in anomalies.jumping_schools(shares).collect()}
-    series = anomalies.flagged_schools(anomalies.ratio_changes(shares, anomalies.cohort_codes(reg)))
-    assert fast == {r.school_code for r in series.collect()} == {"H", "K"}
-    steady = shares.where("school_code <> 'H' OR participants * 2 = students")
-    assert {r.school_code for r in anomalies.jumping_schools(steady).collect()} == {"K"}
-    # The hot school's rows were spread over several partitions by the global sort.
-    spread = (
-        shares.where("school_code = 'H'")
-        .orderBy("school_code", "school_year", "students", "participants")
-        .select(F.spark_partition_id().alias("p")).distinct().count()
-    )
-    assert spread > 1
+def test_one_jump_in_a_long_series_flags_the_school(spark):
+    # Made-up enrolment: H has many rows with the share 1/2 and one that jumps; J is steady.
+    rows = [("H", 202122 + (i % 3) * 101, str(20 + 2 * i), str(10 + i)) for i in range(3000)]
+    rows += [("H", 202223, "2000", "1990"), ("J", 202122, "100", "50"),
+             ("J", 202223, "100", "52"), ("J", 202223, "100", "52")]
+    checked = anomalies.find_anomalies(decode_enrolment(enrolment(spark, rows)), registry(spark, "HJ"))
+    flags = flags_by_school(checked)
+    assert set(flags["H"]) == {"INCOERENZE TEMPORALI"} and len(flags["H"]) == 3001
+    assert flags["J"] == [None] * 3

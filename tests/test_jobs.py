@@ -9,7 +9,12 @@ import os
 from pyspark.sql import functions as F
 
 from classlens.config import ADOPTION_COLUMNS, EDITION_2024, EDITION_2025
-from classlens.operators.cleaning import align_registry, correct_isbns, latest_revisions
+from classlens.operators.cleaning import (
+    align_registry,
+    correct_isbns,
+    decode_enrolment,
+    latest_revisions,
+)
 from classlens.plans import editions, enrolment_jobs
 from classlens.sources.tables import Tables
 from classlens.sources.versions import read_current
@@ -19,7 +24,7 @@ from tests.helpers import bag
 def build(spark, t, warehouse, edition):
     return editions.build_edition(
         spark, t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes, warehouse,
-        edition, t.tracked_books,
+        edition, t.tracked_books, decode_enrolment(t.enrolment_counts),
     )
 
 
@@ -45,7 +50,9 @@ def test_build_publishes_report_views(spark, sf001, tmp_path):
     build(spark, t, str(tmp_path / "wh"), EDITION_2024)
     n = spark.sql("SELECT sum(classes) AS n FROM selected_adoptions").first().n
     assert n and n > 0
-    assert spark.sql("SELECT count(*) AS n FROM classes_per_school").first().n > 0
+    for view in ("schools", "adoptions", "primary_adoptions", "classes_per_school", "enrolment",
+                 "adoptions_with_institute", "enrolment_summary", "coverage_report"):
+        assert spark.sql(f"SELECT count(*) AS n FROM {view}").first().n > 0, view
 
 
 def test_refresh_in_pieces_equals_full_build(spark, sf001, tmp_path):
@@ -66,21 +73,30 @@ def test_refresh_in_pieces_equals_full_build(spark, sf001, tmp_path):
     assert bag(refresh().collect()) == full
     # Nothing is loaded twice on a further run.
     assert bag(refresh().collect()) == full
-    for part in ("registry", "adoptions"):
-        a = spark.read.parquet(f"{full_wh}/{part}").drop("source_file", "edition")
-        b = spark.read.parquet(f"{inc_wh}/{part}").drop("source_file", "edition")
+    for stored in (editions.stored_registry, editions.stored_adoptions):
+        a, b = stored(spark, full_wh, 202425), stored(spark, inc_wh, 202425)
         assert bag(a.collect()) == bag(b.collect())
 
 
+def test_rebuild_drops_a_file_that_left_the_edition(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    wh = str(tmp_path / "wh")
+    build(spark, t, wh, EDITION_2024)
+    gone = editions.stored_adoptions(spark, wh, 202425).select("source_file").first()[0]
+    t.source_files = t.source_files.where(F.col("source_file") != gone)
+    build(spark, t, wh, EDITION_2024)
+    stored = editions.stored_adoptions(spark, wh, 202425)
+    assert stored.count() > 0
+    assert stored.where(F.col("source_file") == gone).count() == 0
+
+
 def test_compaction_keeps_rows_and_bounds_files(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     dst = str(tmp_path / "adoptions")
-    editions.compact_edition(t.book_adoptions, dst, 202526, 3)
-    editions.compact_edition(t.book_adoptions, dst, 202425, 2)
-    files = glob.glob(os.path.join(dst, "edition=202425", "*.parquet"))
-    assert 1 <= len(files) <= 2
-    back = spark.read.parquet(dst).select(*ADOPTION_COLUMNS)
-    assert bag(back.collect()) == bag(t.book_adoptions.collect())
+    other = editions.compact_edition(spark, t.book_adoptions, dst, 202526, 3)
+    rows = editions.compact_edition(spark, t.book_adoptions, dst, 202425, 2)
+    assert 1 <= len(glob.glob(os.path.join(dst, "202425", "v*", "*.parquet"))) <= 2
+    assert bag(rows.unionByName(other).collect()) == bag(t.book_adoptions.collect())
 
 
 def test_ingest_rerun_replaces_table(spark, sf001, tmp_path):
@@ -106,6 +122,11 @@ def test_revision_merge_is_order_free_and_idempotent(spark, sf001, tmp_path):
     merged = enrolment_jobs.merge_revisions(spark, early, table)
     assert bag(merged.collect()) == expected
     assert bag(enrolment_jobs.merge_revisions(spark, raw, table).collect()) == expected
+    # A batch of one school year rewrites that year alone.
+    before = set(glob.glob(f"{table}/*/v*"))
+    enrolment_jobs.merge_revisions(spark, raw.where("school_year = 202223"), table)
+    new = set(glob.glob(f"{table}/*/v*")) - before
+    assert {os.path.basename(os.path.dirname(path)) for path in new} == {"202223"}
 
 
 def test_refresh_repairs_a_run_stopped_before_logging(spark, sf001, tmp_path):
@@ -117,9 +138,7 @@ def test_refresh_repairs_a_run_stopped_before_logging(spark, sf001, tmp_path):
         t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes, EDITION_2024
     )
     some = adoptions.where(F.col("source_file").contains("montalba"))
-    from classlens.sources.sinks import write_partitions
-
-    write_partitions(some, editions.adoptions_path(wh), editions.PARTITIONS)
+    editions.add_files(spark, some, editions.adoptions_table(wh, 202425))
     result = editions.refresh_edition(
         spark, t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes, wh, EDITION_2024
     )
