@@ -41,9 +41,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+_KEY_EDGE = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+#: What stands between the lines of a key: also quotes, comment marks and written-out breaks.
+_BREAK = r"""(?:\\[nr]|[\s"'+,>#|*\\])"""
 RULES = (
     *BASE_RULES,
-    Rule("keyblock", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    # A key runs to its END line. Where that is missing, it runs over header lines and long
+    # base64 lines, and the shorter line that ends them.
+    Rule("keyblock", "-----BEGIN " + _KEY_EDGE + "(?:"
+         r"(?:[^-]++|-(?!----))*+-----END " + _KEY_EDGE + "|"
+         rf"(?:(?:{_BREAK}*+[A-Za-z-]{{1,30}}:\x20[^\n\\]*+)*+"
+         rf"(?:{_BREAK}*+[A-Za-z0-9+/]{{24,}}+={{0,2}})++"
+         rf"(?:(?!\s*\n\s*\n){_BREAK}++[A-Za-z0-9+/]++"
+         r"""(?:={1,2}|(?=[^\S\n]*(?:[\n\\"']|\z))))?)?)""",
+         version=2),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
