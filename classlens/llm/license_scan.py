@@ -1,12 +1,11 @@
 """Find license notices in texts with MinHash bands over overlapping windows.
 
-A text's five-word shingles are cut into windows twice as long as a notice, half overlapping,
-so that every notice lies whole in one of them. A window retrieves the notices that share the
-smallest value of at least one of many hash functions; how many is set so that a window
-holding a notice retrieves it with a probability of at least ``RECALL``. Retrieved notices
-are then compared exactly. Only windows with a word that no match can lack are looked at. Only windows with a word that no match can lack are looked at.
-Everything is a DataFrame expression on one row: nothing is
-shuffled.
+A text's shingles, of five words or as long as a shorter notice, are cut into windows twice as
+long as a notice, half overlapping, so that every notice lies whole in one of them. A window
+retrieves the notices that share the smallest value of at least one of many hash functions; how
+many is set so that a window holding a notice retrieves it with a probability of at least
+``RECALL``. Retrieved notices are then compared exactly. Only windows with a word that no match
+can lack are looked at. Everything is a DataFrame expression on one row: nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -26,11 +25,11 @@ SHINGLE = 5
 CONTAINMENT = 0.75
 RECALL = 0.9999
 
-#: Common license notices, as their licences word them.
+#: Notices of common licences, found also where a few of their words differ.
 NOTICES = {
     "mit": "Released under the MIT License.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "gpl-3.0": "GNU General Public License, version 3",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International "
         "License.",
@@ -41,24 +40,82 @@ NOTICES = {
     "apache-2.0-text": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may "
         "not use this file except in compliance with the License. You may obtain a copy of the "
         "License at",
-    "gpl-3.0-text": "This program is free software: you can redistribute it and/or modify it under "
-        "the terms of the GNU General Public License as published by the Free Software "
-        "Foundation, either version 3 of the License, or (at your option) any later version.",
     "bsd-text": "Redistribution and use in source and binary forms, with or without modification, "
         "are permitted provided that the following conditions are met",
+    "isc-text": "Permission to use, copy, modify, and/or distribute this software for any purpose "
+        "with or without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies",
+    "unlicense-text": "This is free and unencumbered software released into the public domain. "
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
 }
 
 
+def _wordings() -> dict[str, list[str]]:
+    """Usual short wordings by licence. They count only whole, since a single word or number
+    tells one licence from another."""
+    found = {
+        "all-rights-reserved": ["All rights reserved"],
+        "public-domain": ["released into the public domain", "dedicated to the public domain"],
+        "cc0-1.0": ["CC0", "CC0 1.0", "Creative Commons Zero"],
+        "unlicense": ["under the Unlicense"],
+        "apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0",
+                       "Apache License v2.0", "Apache License, Version 2", "Apache License v2"],
+        "mpl-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0",
+                    "Mozilla Public License v2.0", "Mozilla Public License 2.0", "MPL 2.0",
+                    "MPL version 2.0", "MPLv2", "MPL v2.0"],
+        "epl-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0",
+                    "Eclipse Public License, version 2.0", "Eclipse Public License v. 2.0",
+                    "EPL 2.0"],
+        "bsl-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0"],
+    }
+    for name, title in (("mit", "MIT"), ("isc", "ISC"), ("bsd", "BSD"),
+                        ("bsd-2-clause", "BSD 2-Clause"), ("bsd-3-clause", "BSD 3-Clause")):
+        found[name] = [f"{start} {title} {end}" for start in ("under the", "under a", "under")
+                       for end in ("License", "Licence")]
+        found[name] += [f"{title} licensed", f"License: {title}", f"License Identifier: {title}",
+                        f"under the terms of the {title} License"]
+    for short, title, versions in (
+        ("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
+        ("AGPL", "Affero General", ("3",)),
+    ):
+        for v in versions:
+            name = f"{short.lower()}-{v if '.' in v else v + '.0'}"
+            full = f"GNU {title} Public License"
+            found[name] = [f"{form}{v}" for form in (
+                f"{full} version ", f"{full} v", f"{full} ", f"{short} version ", f"{short} v",
+                f"{short}v", f"{short} ")]
+            found[f"{name}-text"] = [
+                f"{full} as published by the Free Software Foundation, {either}version {v}"
+                for either in ("either ", "")]
+    for short, title in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ):
+        for v in ("2.0", "2.5", "3.0", "4.0"):
+            found[f"cc-{short.lower()}-{v}"] = [f"CC {short} {v}", f"Creative Commons {title} {v}"]
+    return found
+
+
+WORDINGS = _wordings()
+
+
 def _words(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text.lower())
 
 
+def _size(text: str) -> int:
+    """Words in a shingle of a notice: a short notice is a single one."""
+    return max(1, min(SHINGLE, len(_words(text))))
+
+
 def _runs(text: str) -> list[list[str]]:
     words = _words(text)
     return [words[i : i + SHINGLE] for i in range(max(1, len(words) - SHINGLE + 1))]
 
 
-def marker_words(notices: dict[str, str]) -> list[str]:
+def marker_words(notices: list[str]) -> list[str]:
     """Long words such that every text containing enough of a notice has one of them: they
     stand in more of each notice's shingles than a match may lack."""
     chosen: list[str] = []
@@ -66,7 +123,7 @@ def marker_words(notices: dict[str, str]) -> list[str]:
     def covered(runs: list[list[str]]) -> bool:
         return sum(any(w in run for w in chosen) for run in runs) > (1 - CONTAINMENT) * len(runs)
 
-    pending = [_runs(t) for t in notices.values()]
+    pending = [_runs(t) for t in notices if _words(t)]
     while pending := [runs for runs in pending if not covered(runs)]:
         counts: dict[str, int] = {}
         for runs in pending:
@@ -86,23 +143,23 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of every five-word run; a shorter text is one run, an empty one has none."""
+def _shingles(words: Column, size: int) -> Column:
+    """Hashes of every run of ``size`` words; a shorter text is one run, an empty one has none."""
     n = F.size(words)
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), n - (SHINGLE - 1)))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), n - (size - 1)))
     runs = F.transform(starts, lambda i: F.xxhash64(F.array_join(
-        F.slice(words, i, SHINGLE), " ")))
+        F.slice(words, i, size), " ")))
     return F.when(n > 0, runs).otherwise(F.expr("cast(array() as array<bigint>)"))
 
 
-def _window_starts(words: Column, markers: list[str], step: int) -> Column:
+def _window_starts(words: Column, markers: list[str], size: int, step: int) -> Column:
     """Starts of the windows of ``2 * step`` shingles that hold a marker word. A window
     starts every ``step`` shingles, a power of two."""
     bits = step.bit_length() - 1
-    final = F.shiftright(F.greatest(F.lit(0), F.size(words) - SHINGLE), bits)
+    final = F.shiftright(F.greatest(F.lit(0), F.size(words) - size), bits)
 
     def around(place: Column) -> Column:
-        least = F.greatest(F.lit(0), place - (2 * step + SHINGLE - 2)) + (step - 1)
+        least = F.greatest(F.lit(0), place - (2 * step + size - 2)) + (step - 1)
         return F.sequence(F.shiftright(least, bits), F.least(F.shiftright(place, bits), final))
 
     places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(markers), i)))
@@ -111,7 +168,7 @@ def _window_starts(words: Column, markers: list[str], step: int) -> Column:
 
 
 def _judge(
-    words: Column, width: int, seeds: Column, templates: Column
+    words: Column, size: int, width: int, seeds: Column, templates: Column
 ) -> Callable[[Column], Column]:
     """For a window's start: the templates it retrieves and contains."""
 
@@ -126,59 +183,82 @@ def _judge(
                 t["name"].alias("name"),
                 (F.size(F.array_intersect(window, t["own"])) / F.size(t["own"])).alias(
                     "containment"),
-                start.alias("window"))), lambda m: m["containment"] >= CONTAINMENT)
+                start.alias("window"), t["needed"].alias("needed"))),
+                lambda m: m["containment"] >= m["needed"])
 
-        return _with(F.slice(words, start, width + SHINGLE - 1),
-                     lambda part: _with(_shingles(part), compare))
+        return _with(F.slice(words, start, width + size - 1),
+                     lambda part: _with(_shingles(part, size), compare))
 
     return judge
 
 
-def find_notices(documents: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """License notices in each document.
+def _hashes(spark: SparkSession, notices: list[str]) -> dict[str, list[int]]:
+    """The distinct shingles of each notice."""
+    texts = spark.createDataFrame([(t, _size(t)) for t in notices], "notice string, size int")
+
+    def of(size: int) -> Column:
+        return F.when(F.col("size") == size, _with(
+            _split(F.col("notice")), lambda words: _shingles(words, size)))
+
+    own = F.coalesce(*[of(size) for size in range(1, SHINGLE + 1)])
+    return dict(texts.select("notice", F.array_distinct(own)).collect())
+
+
+def find_notices(documents: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+    """License notices in each document: ``notices``, or else ``NOTICES`` and ``WORDINGS``.
 
     Returns ``doc_id``, ``licenses`` (sorted names of the notices found) and ``matches``
     (``name``, ``containment`` and ``window``, the shingle where the window starts), one row
     per input row. Null and empty texts have none.
     """
     spark = documents.sparkSession
-    texts = spark.createDataFrame(list(notices.items()), "name string, notice string")
-    hashed = dict(texts.select("name", F.array_distinct(
-        _with(_split(F.col("notice")), _shingles))).collect())
+    given = NOTICES if notices is None else notices
+    known_texts = [(n, t, CONTAINMENT) for n, t in given.items()]
+    if notices is None:
+        known_texts += [(n, t, 1.0) for n, several in WORDINGS.items() for t in several]
+    known_texts = [k for k in known_texts if _words(k[1])]
+    hashed = _hashes(spark, [t for _, t, _ in known_texts])
     draw = random.Random(8128)
-    groups: dict[int, list[str]] = {}
-    for name in notices:
-        groups.setdefault(1 << (len(hashed[name]) - 1).bit_length(), []).append(name)
-
-    markers = marker_words(notices)
-    marked = F.col("text").rlike("(?i)" + "|".join(markers))
+    groups: dict[tuple[int, int], list[tuple[str, str, float]]] = {}
+    for name, notice, needed in known_texts:
+        step = 1 << (len(hashed[notice]) - 1).bit_length()
+        groups.setdefault((_size(notice), step), []).append((name, notice, needed))
+
+    markers = marker_words([t for _, t, _ in known_texts])
+    marked = F.lower("text").rlike(
+        "(?<![a-z0-9])(?:" + "|".join(markers) + ")(?![a-z0-9])")
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     longs = T.ArrayType(T.LongType())
     template = T.StructType([T.StructField("name", T.StringType()), T.StructField("own", longs),
-                             T.StructField("least", longs)])
+                             T.StructField("least", longs),
+                             T.StructField("needed", T.DoubleType())])
     fields, values = [], []
-    steps = sorted(groups)
-    for step in steps:
-        names = groups[step]
-        least = min(len(hashed[n]) for n in names)
+    kinds = sorted(groups)
+    for size, step in kinds:
+        members = groups[size, step]
+        least = min(len(hashed[t]) for _, t, _ in members)
         overlap = math.ceil(CONTAINMENT * least)
         alike = overlap / (2 * step + least - overlap)
         bands = math.ceil(math.log(1 - RECALL) / math.log(1 - alike))
         seeds = [draw.getrandbits(64) - (1 << 63) for _ in range(bands)]
-        fields += [T.StructField(f"seeds{step}", longs),
-                   T.StructField(f"notices{step}", T.ArrayType(template))]
-        values += [seeds, [(n, hashed[n], [min(h ^ s for h in hashed[n]) for s in seeds])
-                           for n in names]]
+        fields += [T.StructField(f"seeds{size}_{step}", longs),
+                   T.StructField(f"notices{size}_{step}", T.ArrayType(template))]
+        values += [seeds, [(n, hashed[t], [min(h ^ s for h in hashed[t]) for s in seeds], needed)
+                           for n, t, needed in members]]
     # One row of templates, read once and handed to every task as a value.
     known = spark.createDataFrame([tuple(values)], T.StructType(fields))
     docs = docs.withColumn("known", known.select(F.struct(*known.columns)).scalar())
 
     def matches_of(words: Column) -> Column:
-        return F.array_sort(F.concat(*[F.flatten(F.transform(
-            _window_starts(words, markers, step),
-            _judge(words, 2 * step, F.col(f"known.seeds{step}"), F.col(f"known.notices{step}"))
-        )) for step in steps]))
+        found = F.concat(*[F.flatten(F.transform(
+            _window_starts(words, markers, size, step),
+            _judge(words, size, 2 * step, F.col(f"known.seeds{size}_{step}"),
+                   F.col(f"known.notices{size}_{step}"))
+        )) for size, step in kinds])
+        return F.array_sort(F.array_distinct(F.transform(found, lambda m: F.struct(
+            m["name"].alias("name"), m["containment"].alias("containment"),
+            m["window"].alias("window")))))
 
     matches = F.when(marked, _with(_split(F.col("text")), matches_of))
     none = F.expr("cast(array() as array<struct<name: string, containment: double, window: int>>)")
