@@ -251,12 +251,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         "row", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    place = F.col("first.row").bitwiseXOR(F.col("first.low")).alias("place")
-    wanted = hash_bitmap(kinds.join(several.select("anchor"), "anchor").select(place))
+    chosen = materialize(kinds.join(several.select("anchor"), "anchor").select(
+        "first.row", "first.low"), "unlike-segments")
+    wanted = hash_bitmap(chosen.select(F.col("row").bitwiseXOR(F.col("low")).alias("place")))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     unlike = docs.select("doc", "row", "text").mapInArrow(
         _scan(firsts, shared, wanted), "anchor long, doc long, row long, low long, high long, "
-        "skip long, bytes binary").repartition(parts, "anchor").sortWithinPartitions("anchor")
+        "skip long, bytes binary").join(chosen, ["row", "low"], "left_semi").select(
+        "anchor", "doc", "row", "low", "high", "skip", "bytes").repartition(parts, "anchor").sortWithinPartitions("anchor")
     earlier = unlike.mapInArrow(_order_segments, "row long, start long, end long")
 
     spans = later.unionByName(earlier).groupBy("row").agg(
