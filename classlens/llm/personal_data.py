@@ -210,10 +210,9 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(
             findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
-    counts = [
-        F.size(F.filter("findings", lambda f, kind=kind: f["kind"] == kind)).cast("long")
-        .alias(f"n_{kind}") for kind in BASE_KINDS
-    ]
+    kinds = F.col("findings.kind")
+    counts = [(F.size("findings") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in BASE_KINDS]
     base = F.filter("findings", lambda f: f["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("findings")).alias("spans"))

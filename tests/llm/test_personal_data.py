@@ -15,7 +15,9 @@ from classlens.llm.personal_data import (
     find_personal_data,
     find_spans,
     mask_personal_data,
+    personal_spans,
 )
+from tests.llm.brute import sha
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -91,3 +93,17 @@ def test_odd_rows_and_masks(spark):
     assert sorted(map(str, (r.text for r in masked.collect()))) == [
         "", "None", "[ip]", "mail [email] now", "mail [email] now"]
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_counts_and_digests_of_places(spark, tmp_path):
+    texts = {1: "a@b.org 4111 1111 1111 1111 or +39 02 1234567, IBAN DE89370400440532013000", 2: None,
+             3: "10.0.0.1 and 10.0.0.256 and x@y.z.com"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    for r in personal_spans(spark, str(tmp_path)).collect():
+        base = plain(texts[r.doc_id] or "")
+        listed = [":".join(map(str, f)) for f in base]
+        assert [r[f"n_{kind}"] for kind in BASE_KINDS] == [
+            sum(f[0] == kind for f in base) for kind in BASE_KINDS]
+        assert r.base_sha256 == sha(",".join(listed))
+        assert [s for s in r.spans.split(",") if s.split(":")[0] in BASE_KINDS] == listed or not base
