@@ -3,6 +3,7 @@
     python -m classlens list
     python -m classlens selected_adoptions /data/extracts --show 20
     python -m classlens build_edition_2024 /data/extracts --checkpoint-dir hdfs:///shared/ck
+    python -m classlens build_edition_from_csv /data/csv --edition 202425
     python -m classlens coverage_report /data/extracts --out /data/reports/coverage
 """
 
@@ -24,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", default=None, help="write the whole result as Parquet here")
+    parser.add_argument("--edition", type=int, default=None,
+                        help="school year to build from CSV files, such as 202425")
     args = parser.parse_args(argv)
     if args.query == "list":
         for name, fn in sorted(QUERIES.items()):
@@ -31,12 +34,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in QUERIES or not args.data_dir:
         parser.error("give a query name from 'list' and a data folder")
+    if args.edition and args.query != "build_edition_from_csv":
+        parser.error("only build_edition_from_csv takes an edition")
     spark = build_session(
         master=args.master,
         shuffle_partitions=args.shuffle_partitions,
         checkpoint_dir=args.checkpoint_dir,
     )
-    result = QUERIES[args.query](spark, args.data_dir)
+    edition = [args.edition] if args.edition else []
+    result = QUERIES[args.query](spark, args.data_dir, *edition)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

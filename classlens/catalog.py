@@ -13,7 +13,9 @@ from classlens.plans import (
     enrolment_jobs as ej,
     enrolment_reports as er,
     estimates as es,
+    publishing as pb,
     registry_checks as rc,
+    school_jobs as sc,
 )
 from classlens.streaming import jobs as sj
 
@@ -40,7 +42,10 @@ QUERIES: dict[str, Query] = {
         rc.duplicate_registry_keys, rc.school_type_changes, rc.registry_year_churn,
         rc.institute_children,
         ed.build_edition_2024, ed.build_edition_2025, ed.refresh_edition_files,
-        ed.compact_adoptions,
+        ed.compact_adoptions, ed.build_edition_from_csv, ed.build_alternative_edition,
+        pb.publish_report_views,
+        sc.match_unregistered_schools, sc.repair_school_codes, sc.match_school_successors,
+        sc.build_school_history,
         ej.ingest_enrolment, ej.find_anomalies, ej.validate_enrolment,
         ej.apply_enrolment_revisions,
         sj.stream_selected_adoptions, sj.stream_enrolment_audit, sj.stream_enrolment_revisions,

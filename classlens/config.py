@@ -89,13 +89,15 @@ class Edition:
     """Settings of one yearly build.
 
     ``sectors`` are the registry sectors loaded; ``correct_isbns`` applies the known ISBN
-    fixes before writing; ``publish_views`` registers the report views after the build.
+    fixes before writing; ``publish_views`` registers the report views after the build;
+    ``only_kept_subjects`` stores only the alternative activity's adoptions.
     """
 
     year: int
     sectors: tuple[str, ...]
     correct_isbns: bool
     publish_views: bool
+    only_kept_subjects: bool = False
 
 
 EDITION_2024 = Edition(202425, (PUBLIC_SECTOR, PRIVATE_SECTOR), True, True)

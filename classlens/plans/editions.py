@@ -9,6 +9,8 @@ restarts neither skip nor double a file.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from classlens.config import (
     DATASET_REGISTRY,
     EDITION_2024,
     EDITION_2025,
+    EDITIONS,
     Edition,
 )
 from classlens.operators import reports
@@ -26,13 +29,28 @@ from classlens.operators.cleaning import (
     correct_isbns,
     decode_enrolment,
     edition_files,
-    filter_isbns,
+    keep_subjects,
+)
+from classlens.plans.expected_sql import CORRECTED, REGISTRY_2024, with_ctes
+from classlens.plans.report_views import publish_reports, publish_table
+from classlens.schemas import (
+    ADOPTION_TABLE,
+    LOAD_LOG,
+    RAW_ADOPTIONS,
+    RAW_REGISTRY,
+    REGISTRY_TABLE,
+    require_schema,
+)
+from classlens.sources.csv import (
+    read_adoptions_csv,
+    read_fixes_csv,
+    read_listing_csv,
+    read_registry_csv,
 )
-from classlens.schemas import ADOPTION_TABLE, LOAD_LOG, REGISTRY_TABLE
 from classlens.sources.sinks import append_rows, read_stored, write_partitions
 from classlens.sources.storage import job_dir
 from classlens.sources.tables import Tables
-from classlens.sources.versions import current, read_current, write_version
+from classlens.sources.versions import current, read_current, write_version, write_versions
 
 PARTITIONS = ["source_file"]
 
@@ -64,8 +82,15 @@ def edition_rows(
     source_files: DataFrame,
     isbn_fixes: DataFrame,
     edition: Edition,
+    kept_subjects: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The cleaned registry and adoption rows an edition writes."""
+    """The cleaned registry and adoption rows an edition writes.
+
+    Extracts with a missing, unknown or wrongly typed column raise ValueError, before anything
+    is written.
+    """
+    require_schema(raw_registry, RAW_REGISTRY, "registry extracts")
+    require_schema(raw_adoptions, RAW_ADOPTIONS, "adoption extracts")
     registry = align_registry(
         raw_registry, source_files, edition.year, edition.sectors, keep_source_file=True
     ).withColumn("edition", F.lit(edition.year))
@@ -74,6 +99,10 @@ def edition_rows(
         listed, "source_file", "left_semi")
     if edition.correct_isbns:
         adoptions = correct_isbns(adoptions, isbn_fixes)
+    if edition.only_kept_subjects:
+        if kept_subjects is None:
+            raise ValueError("an edition of kept subjects only needs their list")
+        adoptions = keep_subjects(adoptions, kept_subjects)
     return registry, adoptions.select(*ADOPTION_COLUMNS)
 
 
@@ -112,41 +141,13 @@ def file_counts(files: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def register_views(
-    spark: SparkSession,
-    warehouse: str,
-    year: int,
-    tracked_books: DataFrame | None = None,
-    enrolment: DataFrame | None = None,
+def publish_edition(
+    spark: SparkSession, warehouse: str, year: int, tracked_books: DataFrame | None = None
 ) -> None:
-    """Publish an edition's tables and report views for SQL.
-
-    ``schools`` and ``adoptions`` are the stored tables of the edition; the report views
-    (``primary_adoptions``, ``classes_per_school`` and, given the tracked books,
-    ``selected_adoptions`` and ``adoptions_with_institute``) are lazy DataFrames over them,
-    registered in dependency order. Decoded enrolment rows, if given, are published as
-    ``enrolment``, with ``enrolment_summary`` and ``coverage_report`` over them.
-    """
-    schools = stored_registry(spark, warehouse, year).drop("edition", "source_file")
-    adoptions = stored_adoptions(spark, warehouse, year)
-    schools.createOrReplaceTempView("schools")
-    adoptions.createOrReplaceTempView("adoptions")
-    primary = reports.primary_adoptions(adoptions, schools, year)
-    primary.createOrReplaceTempView("primary_adoptions")
-    reports.classes_per_school(primary).createOrReplaceTempView("classes_per_school")
-    if tracked_books is not None:
-        selected = reports.selected_adoptions(
-            filter_isbns(adoptions, tracked_books, year), schools, year
-        )
-        selected.createOrReplaceTempView("selected_adoptions")
-        reports.adoptions_with_institute(selected, schools).createOrReplaceTempView(
-            "adoptions_with_institute"
-        )
-    if enrolment is not None:
-        enrolment.createOrReplaceTempView("enrolment")
-        summary = reports.enrolment_summary(enrolment, schools)
-        summary.createOrReplaceTempView("enrolment_summary")
-        reports.coverage_report(summary).createOrReplaceTempView("coverage_report")
+    """Name an edition's stored tables and its reports for SQL (``classlens.plans.report_views``)."""
+    publish_table(stored_registry(spark, warehouse, year).drop("edition", "source_file"), "schools")
+    publish_table(stored_adoptions(spark, warehouse, year), "adoptions")
+    publish_reports(spark, year, tracked_books)
 
 
 def build_edition(
@@ -159,13 +160,17 @@ def build_edition(
     edition: Edition,
     tracked_books: DataFrame | None = None,
     enrolment: DataFrame | None = None,
+    kept_subjects: DataFrame | None = None,
 ) -> DataFrame:
     """Build one edition into ``warehouse`` and return the rows stored per loaded file."""
-    registry, adoptions = edition_rows(raw_registry, raw_adoptions, source_files, isbn_fixes, edition)
-    write_version(spark, registry, registry_table(warehouse, edition.year), PARTITIONS)
-    write_version(spark, adoptions, adoptions_table(warehouse, edition.year), PARTITIONS)
+    registry, adoptions = edition_rows(
+        raw_registry, raw_adoptions, source_files, isbn_fixes, edition, kept_subjects)
+    write_versions(spark, {registry_table(warehouse, edition.year): registry,
+                           adoptions_table(warehouse, edition.year): adoptions}, PARTITIONS)
     if edition.publish_views:
-        register_views(spark, warehouse, edition.year, tracked_books, enrolment)
+        if enrolment is not None:
+            publish_table(enrolment, "enrolment")
+        publish_edition(spark, warehouse, edition.year, tracked_books)
     files = edition_file_list(source_files, edition)
     return file_counts(files, stored_file_counts(spark, warehouse, edition.year))
 
@@ -211,6 +216,8 @@ def refresh_edition(
         )
         add_files(spark, registry, registry_table(warehouse, year))
         add_files(spark, adoptions, adoptions_table(warehouse, year))
+    if edition.publish_views:
+        publish_edition(spark, warehouse, year)
     stored_now = stored_file_counts(spark, warehouse, year)
     counts = file_counts(files, stored_now)
     # Files now stored, or just loaded (an empty file stores no rows), that the log lacks.
@@ -225,6 +232,30 @@ def refresh_edition(
     return counts.join(logged.select("source_file", "dataset").distinct(), ["source_file", "dataset"], "left_semi")
 
 
+def build_from_csv(
+    spark: SparkSession, folder: str, warehouse: str, year: int, multiline: bool = True
+) -> DataFrame:
+    """Build an edition from a folder of published CSV extracts; returns its stored adoptions.
+
+    The folder holds the extract files, ``source_files.csv`` (which lists them with dataset,
+    sector, edition, school year and publication time) and ``isbn_fixes.csv`` (edition, wrong
+    and right ISBN). Registry layouts may differ. A listed file that is missing, and a row with
+    a wrong number of fields, fail the build and leave the stored edition as it was.
+    """
+    edition = EDITIONS[year]
+    listing = read_listing_csv(spark, f"{folder}/source_files.csv")
+    fixes = read_fixes_csv(spark, f"{folder}/isbn_fixes.csv")
+    # A few dozen files.
+    files = edition_file_list(listing, edition).collect()
+    paths = {dataset: [f"{folder}/{f.source_file}" for f in files if f.dataset == dataset]
+             for dataset in (DATASET_REGISTRY, DATASET_ADOPTIONS)}
+    build_edition(
+        spark, read_registry_csv(spark, paths[DATASET_REGISTRY], listing, multiline),
+        read_adoptions_csv(spark, paths[DATASET_ADOPTIONS], year, listing, multiline),
+        listing, fixes, warehouse, edition)
+    return stored_adoptions(spark, warehouse, year).drop("published_at")
+
+
 def compact_edition(
     spark: SparkSession, source: DataFrame, destination: str, year: int, n_files: int
 ) -> DataFrame:
@@ -276,6 +307,26 @@ def compact_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_edition(spark, t.book_adoptions, destination, EDITION_2024.year, n_files=4)
 
 
+def build_edition_from_csv(
+    spark: SparkSession, folder: str, year: int = EDITION_2024.year
+) -> DataFrame:
+    """Build an edition from a folder of published CSV extracts and return its adoptions."""
+    return build_from_csv(spark, folder, job_dir(spark, folder, "editions"), year)
+
+
+def build_alternative_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the 2024/25 edition without the ordinary subjects, and count classes per title
+    and primary school over what is left."""
+    t = Tables(spark, data_dir)
+    warehouse = job_dir(spark, data_dir, "alternative_edition")
+    edition = replace(EDITION_2024, only_kept_subjects=True, publish_views=False)
+    build_edition(spark, t.school_registry, t.book_adoptions, t.source_files, t.isbn_fixes,
+                  warehouse, edition, kept_subjects=t.kept_subjects)
+    return reports.primary_adoptions(
+        stored_adoptions(spark, warehouse, edition.year),
+        stored_registry(spark, warehouse, edition.year), edition.year)
+
+
 _FILE_COUNTS = """
 WITH files AS (
   SELECT source_file, dataset FROM source_files
@@ -298,3 +349,13 @@ BUILD_EDITION_2025_SQL = _FILE_COUNTS.format(
 
 # A compacted edition holds exactly the edition's rows.
 COMPACT_ADOPTIONS_SQL = "SELECT * FROM book_adoptions WHERE edition = 202425"
+
+BUILD_ALTERNATIVE_EDITION_SQL = with_ctes(CORRECTED, REGISTRY_2024) + """
+SELECT count(*) AS classes, a.title, r.school_code, r.school_name, r.school_type, r.municipality,
+       min(r.province) AS province, r.region
+FROM ca a JOIN reg202425 r ON a.school_code = r.school_code AND r.school_year = 202425
+WHERE a.edition = 202425 AND r.school_type = 'SCUOLA PRIMARIA'
+  AND a.source_file IN (SELECT source_file FROM source_files
+                        WHERE edition = 202425 AND dataset = 'adoptions')
+  AND (a.subject IS NULL OR a.subject IN (SELECT subject FROM kept_subjects WHERE edition = 202425))
+GROUP BY a.title, r.school_code, r.school_name, r.school_type, r.municipality, r.region"""

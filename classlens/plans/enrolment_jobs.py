@@ -17,7 +17,8 @@ from classlens.operators.cleaning import decode_enrolment, latest_revisions
 from classlens.operators.cleaning import validate_enrolment as invalid_rows
 from pyspark.sql import types as T
 
-from classlens.schemas import ENROLMENT_TABLE, RAW_ENROLMENT
+from classlens.plans.report_views import publish_table
+from classlens.schemas import ENROLMENT_TABLE, RAW_ENROLMENT, require_schema
 from classlens.sources.sinks import append_rows, read_stored
 from classlens.sources.versions import read_current, write_version
 from classlens.sources.storage import job_dir
@@ -70,12 +71,16 @@ def ingest(
 
     The table is partitioned by school year; each run writes a whole new version, so a rerun
     replaces the table and never doubles rows. The per-file audit, taken on the decoded rows
-    before any anomaly flag, becomes a new version of ``<warehouse>/enrolment_audit``.
+    before any anomaly flag, becomes a new version of ``<warehouse>/enrolment_audit``. The table
+    is named ``enrolment`` for SQL. Extracts with a missing, unknown or wrongly typed column
+    raise ValueError, before anything is written.
     """
+    require_schema(raw_enrolment, RAW_ENROLMENT, "enrolment extracts")
     table = enrolment_table(warehouse)
     write_version(spark, decode_enrolment(raw_enrolment), table, ["school_year"])
     stored = read_enrolment(spark, table)
     write_version(spark, audits.enrolment_audit(stored, source_files), f"{warehouse}/enrolment_audit")
+    publish_table(stored, "enrolment")
     return stored
 
 

@@ -8,8 +8,11 @@ ending in ``.gz`` are decompressed by suffix. Multi-line parsing reads each file
 task; callers with large single-line files can turn it off to split files across tasks.
 
 Registry extracts differ in layout (optional columns at varying positions, no institute
-column in private-school files), and a multi-file read binds columns by position, so each
-registry file is read on its own with names from its header and aligned by name.
+column in private-school files), and a multi-file read binds columns by position. Registry
+files are therefore grouped by their header, each group is read at once, and the groups are
+aligned by name.
+
+An extract may also be a folder of that name with part files, which are read in parallel.
 """
 
 from __future__ import annotations
@@ -33,17 +36,18 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def scan_csv(
+def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     schema: T.StructType | None = None,
     multiline: bool = True,
     encoding: str = "UTF-8",
+    check_header: bool = False,
 ) -> DataFrame:
     """Read comma-separated files with a header; all values are strings, empty fields ''.
 
-    Without a schema the names come from the header (all columns as strings). The source
-    file name is kept in ``source_file``.
+    Without a schema the names come from the header (all columns as strings); with
+    ``check_header`` every file's header must match the schema.
     """
     reader = spark.read.options(
         header=True,
@@ -52,14 +56,32 @@ def scan_csv(
         mode="FAILFAST",
         encoding=encoding,
         inferSchema=False,
+        enforceSchema=not check_header,
+        # Else rows are not checked for fields that a query doesn't use.
+        columnPruning=False,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
     if schema is not None:
         reader = reader.schema(schema)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = reader.csv(paths)
-    return df.na.fill("").withColumn("source_file", F.col("_metadata.file_name"))
+    return reader.csv(paths).na.fill("")
+
+
+def scan_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: T.StructType | None = None,
+    multiline: bool = True,
+    encoding: str = "UTF-8",
+    check_header: bool = False,
+) -> DataFrame:
+    """Read extract files (see ``read_csv``), keeping the name of each row's file, or of the
+    folder that holds its parts, in ``source_file``."""
+    df = read_csv(spark, paths, schema, multiline, encoding, check_header)
+    name = F.col("_metadata.file_name")
+    folder = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2))
+    return df.withColumn("source_file", F.when(name.startswith("part-"), folder).otherwise(name))
 
 
 def _stamp_listing(df: DataFrame, source_files: DataFrame | None, year_column: bool) -> DataFrame:
@@ -82,30 +104,26 @@ def read_registry_csv(
 ) -> DataFrame:
     """Registry extracts of any layout as raw registry rows.
 
-    Header names are mapped to ours; a missing institute column (private schools) and
+    Header names are ours or the published ones; a missing institute column (private schools) and
     missing optional columns become NULL; unknown header names fail the load. The school
     year is the file's own column, parsed as an integer.
     """
     wanted = REGISTRY_COLUMNS[:-1] + OPTIONAL_REGISTRY_COLUMNS
-    parts = []
+    layouts: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        raw = scan_csv(spark, path, None, multiline, encoding)
-        unknown = [c for c in raw.columns if c != "source_file" and c not in REGISTRY_HEADER_NAMES]
-        if unknown:
-            raise ValueError(f"{path}: unknown registry columns {unknown}")
-        named = raw.select(
-            [F.col(f"`{c}`").alias(REGISTRY_HEADER_NAMES.get(c, c)) for c in raw.columns]
-        )
-        present = set(named.columns)
-        parts.append(
-            named.select(
-                *[
-                    F.col(c) if c in present else F.lit(None).cast("string").alias(c)
-                    for c in wanted
-                ],
-                "source_file",
-            )
-        )
+        header = spark.read.csv(path, header=True, encoding=encoding).columns
+        names = tuple(REGISTRY_HEADER_NAMES.get(c, c) for c in header)
+        unknown = [c for c in names if c not in wanted]
+        if unknown or len(set(names)) < len(names):
+            raise ValueError(f"{path}: unknown or repeated registry columns in {header}")
+        layouts.setdefault(tuple(header), []).append(path)
+    parts = []
+    for header, files in layouts.items():
+        raw = scan_csv(spark, files, text_schema(header), multiline, encoding, check_header=True)
+        named = raw.withColumnsRenamed({c: REGISTRY_HEADER_NAMES.get(c, c) for c in header})
+        parts.append(named.select(
+            *[F.col(c) if c in named.columns else F.lit(None).cast("string").alias(c)
+              for c in wanted], "source_file"))
     if not parts:
         raise ValueError("no registry files given")
     rows = parts[0]
@@ -150,3 +168,20 @@ def read_enrolment_csv(
     return rows.select(
         "school_year", "school_code", "students", "participants", "source_file", "published_at"
     )
+
+
+def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The listing of extract files: name, dataset, sector, edition, school year, publication."""
+    rows = read_csv(spark, path, text_schema(
+        ["source_file", "dataset", "sector", "edition", "school_year", "published_at"]),
+        check_header=True)
+    return rows.select(
+        "source_file", "dataset", "sector", F.col("edition").try_cast("int"),
+        F.col("school_year").try_cast("int"), F.col("published_at").try_cast("timestamp"))
+
+
+def read_fixes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Known wrong ISBNs by edition, with the right ones."""
+    rows = read_csv(
+        spark, path, text_schema(["edition", "wrong_isbn", "right_isbn"]), check_header=True)
+    return rows.select(F.col("edition").try_cast("int"), "wrong_isbn", "right_isbn")

@@ -16,10 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each table partition brought together, and large partitions
+    split by size, so that the number of files written follows the size of the data."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions ``df`` holds, leaving all others in place."""
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classlens.sources.sinks import append_rows, read_stored
+from classlens.sources.sinks import append_rows, by_partition, read_stored
 
 VERSION_LOG = T.StructType(
     [
@@ -53,16 +53,27 @@ def write_version(
     spark: SparkSession, df: DataFrame, table: str, partition_by: Sequence[str] = ()
 ) -> str:
     """Write ``df`` as the next version of ``table`` and commit it; returns its folder."""
-    found = current(spark, table)
-    version = 0 if found is None else found[0] + 1
-    path = f"{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    entry = spark.range(1).select(
-        F.lit(version).alias("version"), F.lit(path).alias("path"),
-        F.current_timestamp().alias("committed_at"),
-    )
-    append_rows(entry, _log(table))
-    return path
+    return write_versions(spark, {table: df}, partition_by)[0]
+
+
+def write_versions(
+    spark: SparkSession, rows: dict[str, DataFrame], partition_by: Sequence[str] = ()
+) -> list[str]:
+    """Write the next version of several tables, and commit them once all are written."""
+    written = []
+    for table, df in rows.items():
+        found = current(spark, table)
+        version = 0 if found is None else found[0] + 1
+        path = f"{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        writer = by_partition(df, partition_by).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        written.append((table, version, path))
+    for table, version, path in written:
+        entry = spark.range(1).select(
+            F.lit(version).alias("version"), F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        append_rows(entry, _log(table))
+    return [path for _, _, path in written]

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +27,7 @@ from classlens.config import (
 from classlens.plans import editions
 from classlens.sources.csv import read_adoptions_csv, read_enrolment_csv, read_registry_csv
 from classlens.sources.tables import Tables
+from classlens.sources.versions import current
 from tests.helpers import bag
 
 HEADER_OF = {ours: theirs for theirs, ours in REGISTRY_HEADER_NAMES.items()}
@@ -108,3 +112,80 @@ def test_enrolment_csv_stamps_the_files_year(spark, sf001, tmp_path):
         paths.append(write_csv(rows, landing, f.source_file))
     got = read_enrolment_csv(spark, paths, t.source_files)
     assert bag(got.collect()) == bag(blank_nulls(t.enrolment_counts).collect())
+
+
+REGISTRY_FIELDS = [
+    "school_year", "geo_area", "region", "province", "institute_code", "school_code",
+    "school_name", "address", "postcode", "municipality_code", "municipality", "school_type",
+    "email", "certified_email", "website",
+]
+
+
+def land_small_edition(folder) -> None:
+    """Three registry layouts, an extract in two parts and awkward text, made up for the test."""
+    private = [c for c in REGISTRY_FIELDS if c != "institute_code"]
+    files = {
+        "source_files.csv": [
+            "source_file,dataset,sector,edition,school_year,published_at",
+            "state.csv,registry,PUBBLICA,202425,202425,2024-09-01 00:00:00",
+            "north.csv,registry,PUBBLICA,202425,202425,2024-09-01 00:00:00",
+            "private.csv,registry,PARITARIA,202425,202425,2024-09-01 00:00:00",
+            "books.csv,adoptions,,202425,202425,2024-09-01 00:00:00",
+            "other.csv,adoptions,,202526,202526,2025-09-01 00:00:00",
+        ],
+        "isbn_fixes.csv": ["edition,wrong_isbn,right_isbn", "202425,111,222", "202526,333,444"],
+        "state.csv": [",".join([*REGISTRY_FIELDS, "omni_flag"]),
+                      '202425,NORD,R,P,I1,S1,"SCUOLA ""A"", SUD",,00100,M1,ROMA,SCUOLA PRIMARIA,,,,NO'],
+        "north.csv": [",".join(["site_flag", *REGISTRY_FIELDS]),
+                      "SI,202425,NORD,R,P,I2,S2,B,,00100,M1,ROMA,SCUOLA PRIMARIA,,,"],
+        "private.csv": [",".join(private), "202425,NORD,R,P,S3,C,,00100,M1,ROMA,SCUOLA PRIMARIA,,,"],
+        "books.csv/part-0.csv": [",".join(ADOPTION_FIELDS),
+                                 'S1,1,A,EE,T,"X ",111,,"two\nlines",,U,P,"12,40",Si,Si,No'],
+        "books.csv/part-1.csv": [",".join(ADOPTION_FIELDS), "S2,,B,EE,T,,333,,t,,U,P,,Si,Si,No"],
+    }
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+
+
+def test_one_call_builds_an_edition_from_a_folder(spark, tmp_path):
+    land_small_edition(tmp_path / "csv")
+    wh = str(tmp_path / "wh")
+    rows = editions.build_from_csv(spark, str(tmp_path / "csv"), wh, 202425)
+    assert sorted(map(tuple, rows.collect())) == [
+        ("S1", 1, "A", "EE", "T", "X ", "222", "", "two\nlines", "", "U", "P", "12,40", "Si", "Si",
+         "No", 202425, "books.csv"),
+        ("S2", None, "B", "EE", "T", "", "333", "", "t", "", "U", "P", "", "Si", "Si", "No", 202425,
+         "books.csv"),
+    ]
+    registry = editions.stored_registry(spark, wh, 202425)
+    assert {(r.school_code, r.institute_code, r.school_name, r.sector, r.website) for r in registry.collect()} == {
+        ("S1", "I1", 'SCUOLA "A", SUD', "PUBBLICA", ""), ("S2", "I2", "B", "PUBBLICA", ""),
+        ("S3", "§", "C", "PARITARIA", "")}
+
+
+@pytest.mark.parametrize("name,line", [
+    ("north.csv", "SI,202425,NORD,R,P,I2,S9,B,,00100,M1,ROMA,SCUOLA PRIMARIA,,"),
+    ("north.csv", "SI,202425,NORD,R,P,I2,S9,B,,00100,M1,ROMA,SCUOLA PRIMARIA,,,,more"),
+    ("books.csv/part-1.csv", "S2,1,B,EE,T,,333,,t,,U,P,,Si,Si"),
+    ("books.csv/part-1.csv", "S2,1,B,EE,T,,333,,t,,U,P,,Si,Si,No,more"),
+])
+def test_a_wrong_number_of_fields_leaves_the_old_edition(spark, tmp_path, name, line):
+    folder, wh = tmp_path / "csv", str(tmp_path / "wh")
+    land_small_edition(folder)
+    before = bag(editions.build_from_csv(spark, str(folder), wh, 202425).collect())
+    with (folder / name).open("a", encoding="utf-8") as out:
+        out.write(line + "\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_CSV_RECORD"):
+        editions.build_from_csv(spark, str(folder), wh, 202425)
+    stored = editions.stored_adoptions(spark, wh, 202425).drop("published_at")
+    assert bag(stored.collect()) == before
+    for table in (editions.registry_table(wh, 202425), editions.adoptions_table(wh, 202425)):
+        assert current(spark, table)[0] == 0
+
+
+def test_a_listed_file_must_be_there(spark, tmp_path):
+    land_small_edition(tmp_path)
+    (tmp_path / "north.csv").rename(tmp_path / "south.csv")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        editions.build_from_csv(spark, str(tmp_path), str(tmp_path / "wh"), 202425)

@@ -13,7 +13,9 @@ from classlens.plans import (
     editions as ed,
     enrolment_jobs as ej,
     enrolment_reports as er,
+    publishing as pb,
     registry_checks as rc,
+    school_jobs as sc,
 )
 from classlens.streaming import jobs as sj
 from tests.helpers import bag, duckdb_over
@@ -75,6 +77,12 @@ CASES = [
     (ed.build_edition_2025, ed.BUILD_EDITION_2025_SQL),
     (ed.refresh_edition_files, ed.BUILD_EDITION_2024_SQL),
     (ed.compact_adoptions, ed.COMPACT_ADOPTIONS_SQL),
+    (ed.build_alternative_edition, ed.BUILD_ALTERNATIVE_EDITION_SQL),
+    (pb.publish_report_views, pb.PUBLISH_REPORT_VIEWS_SQL),
+    (sc.match_unregistered_schools, sc.MATCH_UNREGISTERED_SCHOOLS_SQL),
+    (sc.repair_school_codes, sc.REPAIR_SCHOOL_CODES_SQL),
+    (sc.match_school_successors, sc.MATCH_SCHOOL_SUCCESSORS_SQL),
+    (sc.build_school_history, sc.BUILD_SCHOOL_HISTORY_SQL),
     (ej.ingest_enrolment, er.INGESTED_ENROLMENT_SQL),
     (ej.find_anomalies, ac.FIND_ANOMALIES_SQL),
     (ej.validate_enrolment, er.INVALID_ENROLMENT_ROWS_SQL),
