@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classlens.plans import (
     adoption_reports as ar,
     anomaly_check as ac,
+    book_reports as br,
     editions as ed,
     enrolment_jobs as ej,
     enrolment_reports as er,
@@ -45,7 +46,9 @@ QUERIES: dict[str, Query] = {
         ed.compact_adoptions, ed.build_edition_from_csv, ed.build_alternative_edition,
         pb.publish_report_views,
         sc.match_unregistered_schools, sc.repair_school_codes, sc.match_school_successors,
-        sc.build_school_history,
+        sc.build_school_history, sc.build_school_dataset,
+        br.untracked_alternative_books, br.propose_isbn_fixes, br.class_book_costs,
+        br.alternative_demand_by_grade, ac.lasting_ratio_shifts, sj.stream_find_anomalies,
         ej.ingest_enrolment, ej.find_anomalies, ej.validate_enrolment,
         ej.apply_enrolment_revisions,
         sj.stream_selected_adoptions, sj.stream_enrolment_audit, sj.stream_enrolment_revisions,

@@ -83,6 +83,37 @@ def ratio_changes(
     ).withColumn("jump", jump(F.col("change"), threshold))
 
 
+def lasting_shifts(
+    ratios: DataFrame, cohort: DataFrame, threshold: float = JUMP_THRESHOLD
+) -> DataFrame:
+    """Every jump of a cohort school's share, told apart by what follows it.
+
+    A usable row is odd if it differs from both its neighbours while these do not differ from
+    each other; the jumps to and from it are an ``ODD_YEAR``. A jump between two stretches of at
+    least two rows without jumps is a ``SHIFT``, any other ``UNCLEAR``. Two rows differ where
+    ``jump`` holds for their change, so a series read backwards gives the same kinds.
+    """
+    series = ratios.join(cohort.select("school_code").distinct(), "school_code", "left_semi")
+    w = Window.partitionBy("school_code").orderBy(*SERIES_ORDER)
+    placed = series.select(
+        "school_code", F.row_number().over(w).alias("pos"), "school_year",
+        F.lag("school_year").over(w).alias("prev_school_year"),
+        F.lag("ratio", 2).over(w).alias("a"), F.lag("ratio").over(w).alias("b"),
+        F.col("ratio").alias("c"), F.lead("ratio").over(w).alias("d"))
+
+    def differ(p: str, q: str) -> Column:
+        both = F.col(p).isNotNull() & F.col(q).isNotNull()
+        return both & jump(symmetric_change(F.col(p), F.col(q)), threshold)
+
+    before, after = F.col("a").isNotNull(), F.col("d").isNotNull()
+    odd = (before & differ("a", "b") & ~differ("a", "c")) | (after & differ("c", "d") & ~differ("b", "d"))
+    kind = F.when(odd, F.lit("ODD_YEAR")).when(
+        before & after & ~differ("a", "b") & ~differ("c", "d"), F.lit("SHIFT")
+    ).otherwise(F.lit("UNCLEAR"))
+    return placed.where(differ("b", "c")).select(
+        "school_code", "pos", "school_year", "prev_school_year", kind.alias("kind"))
+
+
 def ratio_jumps(changes: DataFrame) -> DataFrame:
     """The later year of every jumping pair."""
     return changes.where(F.col("jump")).select("school_code", "school_year").distinct()
@@ -193,7 +224,14 @@ def find_anomalies(
     """
     shares = participation_ratios(enrolment).distinct()
     changes = ratio_changes(shares, cohort_codes(registry, years), threshold)
-    flagged = flagged_schools(changes).withColumn("_flagged", F.lit(True))
+    return mark_schools(enrolment, flagged_schools(changes).withColumn("_flagged", F.lit(True)))
+
+
+def mark_schools(enrolment: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Enrolment rows with the temporal-inconsistency flag on all rows of flagged schools.
+
+    ``flagged`` has one row per such school, with a true column ``_flagged``.
+    """
     marked = enrolment.join(flagged, "school_code", "left")
     return marked.select(
         "school_year", "school_code", "students", "participants",

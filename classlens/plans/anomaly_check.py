@@ -102,6 +102,13 @@ def flagged_schools_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lasting_ratio_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps in participation shares, lasting shifts told apart from single odd years."""
+    t = Tables(spark, data_dir)
+    return anomalies.lasting_shifts(
+        anomalies.participation_ratios(decoded_enrolment(t)), anomalies.cohort_codes(t.school_registry))
+
+
 def flag_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolment rows and schools per year and quality flag after the anomaly check."""
     return anomalies.flag_reason_counts(flagged_enrolment(spark, data_dir))
@@ -189,3 +196,25 @@ SELECT p.region, count(DISTINCT e.school_code) AS n_examined,
 FROM places p JOIN examined e ON p.school_code = e.school_code
 LEFT JOIN flagged f ON e.school_code = f.school_code
 GROUP BY p.region"""
+
+
+_DIFFER = """(({p} = 0) <> ({q} = 0) OR ({p} > 0 AND {q} > 0
+  AND greatest(abs({p} - {q}) / {q}, abs({q} - {p}) / {p}) > 0.75))"""
+
+LASTING_RATIO_SHIFTS_SQL = with_ctes(DECODED, RATIOS, COHORT, CHANGES) + f"""
+, odd AS (
+  SELECT x.school_code, x.pos FROM series x
+  JOIN series a ON a.school_code = x.school_code AND a.pos = x.pos - 1
+  JOIN series b ON b.school_code = x.school_code AND b.pos = x.pos + 1
+  WHERE {_DIFFER.format(p='x.ratio', q='a.ratio')} AND {_DIFFER.format(p='x.ratio', q='b.ratio')}
+    AND NOT {_DIFFER.format(p='a.ratio', q='b.ratio')}
+)
+SELECT j.school_code, CAST(j.pos AS INTEGER) AS pos, j.school_year, j.prev_school_year,
+       CASE WHEN EXISTS (SELECT 1 FROM odd o WHERE o.school_code = j.school_code
+                           AND o.pos IN (j.pos, j.pos - 1)) THEN 'ODD_YEAR'
+            WHEN j.pos >= 3
+              AND j.pos < (SELECT max(pos) FROM series s WHERE s.school_code = j.school_code)
+              AND NOT EXISTS (SELECT 1 FROM jumps n WHERE n.school_code = j.school_code AND n.jump
+                                AND n.pos IN (j.pos - 1, j.pos + 1)) THEN 'SHIFT'
+            ELSE 'UNCLEAR' END AS kind
+FROM jumps j WHERE j.jump"""

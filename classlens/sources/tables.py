@@ -42,6 +42,10 @@ class Tables:
     def enrolment_counts(self) -> DataFrame:
         return self._read("enrolment_counts")
 
+    @cached_property
+    def grade_enrolment(self) -> DataFrame:
+        return self._read("grade_enrolment")
+
     @cached_property
     def source_files(self) -> DataFrame:
         return self._read("source_files")

@@ -17,9 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from classlens import __version__
 from classlens.config import FLAG_PARTICIPANTS_CENSORED
-from classlens.operators import reports
+from classlens.operators import anomalies, reports
 from classlens.operators.cleaning import corrected_tracked_rows, decode_enrolment
+from classlens.plans.anomaly_check import FIND_ANOMALIES_SQL
 from classlens.plans.enrolment_jobs import ENROLMENT_AUDIT, merge_revisions, read_revisions
+from classlens.schemas import ENROLMENT_TABLE
+from classlens.sources.sinks import append_rows, read_stored
 from classlens.sources.versions import read_current, write_version
 from classlens.sources.storage import job_dir
 from classlens.sources.tables import Tables
@@ -145,6 +148,62 @@ def enrolment_revisions_stream(
     return _run(enrolment_counts, checkpoint, "append", publish, available_now)
 
 
+SCHOOL_FLAGS = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("school_code", T.StringType()),
+        T.StructField("inconsistent", T.BooleanType()),
+    ]
+)
+
+
+def anomaly_streams(
+    enrolment_counts: DataFrame,
+    registry: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Keep the anomaly check up to date while enrolment years arrive in any order.
+
+    One stream appends the decoded rows to ``<output>/rows``. The other keeps each school's
+    usable shares as state, a few a year, and judges a school anew whenever one arrives, so that
+    a late year can raise a flag or lift it; verdicts go to ``<output>/flags``, the last one of
+    a school counts. ``flagged_rows`` puts both together.
+    """
+    decoded = decode_enrolment(enrolment_counts)
+    rows = decoded.writeStream.format("parquet").option("path", f"{output}/rows").option(
+        "checkpointLocation", f"{checkpoint}/rows")
+    if available_now:
+        rows = rows.trigger(availableNow=True)
+    rows = rows.start()
+    cohort = anomalies.cohort_codes(registry)
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        shares = batch.select("school_code", F.explode("shares").alias("s")).select("school_code", "s.*")
+        verdicts = anomalies.ratio_changes(shares, cohort).groupBy("school_code").agg(
+            F.bool_or("jump").alias("inconsistent"))
+        append_rows(verdicts.select(
+            F.lit(batch_id).cast("long").alias("batch"), "school_code", "inconsistent"),
+            f"{output}/flags")
+
+    share = F.struct(*anomalies.SERIES_ORDER, "ratio")
+    series = anomalies.participation_ratios(decoded).groupBy("school_code").agg(
+        F.collect_set(share).alias("shares"))
+    flags = _run(series, f"{checkpoint}/flags", "update", judge, available_now)
+    if available_now:
+        rows.awaitTermination()
+    return [rows, flags]
+
+
+def flagged_rows(spark: SparkSession, output: str) -> DataFrame:
+    """All enrolment rows that ``anomaly_streams`` has stored, with the present flags."""
+    rows = read_stored(spark, f"{output}/rows", ENROLMENT_TABLE)
+    flags = read_stored(spark, f"{output}/flags", SCHOOL_FLAGS)
+    last = flags.groupBy("school_code").agg(F.max_by("inconsistent", "batch").alias("_flagged"))
+    return anomalies.mark_schools(rows, last.where("_flagged"))
+
+
 def _progress(base: str) -> str:
     # A stream's state fits one release of its plan; another release starts over.
     return f"{base}/checkpoint-{__version__}"
@@ -188,3 +247,19 @@ def stream_enrolment_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = file_stream(spark, _arrivals(t, "enrolment_counts"), t.enrolment_counts.schema)
     enrolment_revisions_stream(stream, table, _progress(base))
     return read_revisions(spark, table)
+
+
+def stream_find_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming anomaly check over the arrived enrolment rows and store its table."""
+    t = Tables(spark, data_dir)
+    base = job_dir(spark, data_dir, "stream_find_anomalies")
+    stream = file_stream(spark, _arrivals(t, "enrolment_counts"), t.enrolment_counts.schema)
+    output = f"{base}/{__version__}"
+    anomaly_streams(stream, t.school_registry, output, _progress(base))
+    write_version(spark, flagged_rows(spark, output), f"{base}/enrolment_checked", ["school_year"])
+    return read_current(spark, f"{base}/enrolment_checked", ENROLMENT_TABLE).select(
+        *ENROLMENT_TABLE.fieldNames())
+
+
+# After all rows have arrived, the stream's table equals the batch check.
+STREAM_FIND_ANOMALIES_SQL = FIND_ANOMALIES_SQL

@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "school_registry", "book_adoptions", "enrolment_counts", "source_files", "tracked_books",
-    "isbn_fixes", "kept_subjects",
+    "isbn_fixes", "kept_subjects", "grade_enrolment",
 ]
 
 

@@ -10,6 +10,7 @@ import pytest
 from classlens.plans import (
     adoption_reports as ar,
     anomaly_check as ac,
+    book_reports as br,
     editions as ed,
     enrolment_jobs as ej,
     enrolment_reports as er,
@@ -83,6 +84,13 @@ CASES = [
     (sc.repair_school_codes, sc.REPAIR_SCHOOL_CODES_SQL),
     (sc.match_school_successors, sc.MATCH_SCHOOL_SUCCESSORS_SQL),
     (sc.build_school_history, sc.BUILD_SCHOOL_HISTORY_SQL),
+    (sc.build_school_dataset, sc.BUILD_SCHOOL_DATASET_SQL),
+    (br.untracked_alternative_books, br.UNTRACKED_ALTERNATIVE_BOOKS_SQL),
+    (br.propose_isbn_fixes, br.PROPOSE_ISBN_FIXES_SQL),
+    (br.class_book_costs, br.CLASS_BOOK_COSTS_SQL),
+    (br.alternative_demand_by_grade, br.ALTERNATIVE_DEMAND_BY_GRADE_SQL),
+    (ac.lasting_ratio_shifts, ac.LASTING_RATIO_SHIFTS_SQL),
+    (sj.stream_find_anomalies, sj.STREAM_FIND_ANOMALIES_SQL),
     (ej.ingest_enrolment, er.INGESTED_ENROLMENT_SQL),
     (ej.find_anomalies, ac.FIND_ANOMALIES_SQL),
     (ej.validate_enrolment, er.INVALID_ENROLMENT_ROWS_SQL),
