@@ -8,7 +8,8 @@ the boundary where enumerating subsets costs more than scanning inverted lists:
 - Large sets are listed under their smallest shingle hashes, as many as leave no room for a
   similar set to avoid them. Shingles of one class only, and classes that share too few, drop
   out. What is left is listed under its rarest shared shingles. Every list links its members
-  to a leader by exact comparison; only members that stay apart are compared with the others.
+  to a leader by exact comparison. Members that stay apart are compared with those others
+  that they can still be similar to, judged by what each lacks of one set near them all.
 
 Both ways are exact: every pair at or above the threshold ends in one component.
 """
@@ -55,6 +56,10 @@ SMALL = next(n for n in range(1, 100)
              if _subsets(n + 1) > LIST_COST * (n + 2 - _least_shared(n + 1)))
 
 
+#: Words of the bitmap of what a set lacks of another; a power of two.
+_LACKS = tuple(f"lacks_{k}" for k in range(8))
+
+
 def _text_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list]]:
     for batch in chunks(batches):
         words, at = word_hashes(batch.column("text"), NOT_SPACE)
@@ -148,6 +153,20 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         (100 * common >= PERCENT * union).alias("linked"))
 
 
+def _against_centres(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For pairs of ``class`` and ``centre``: how many shingles they share (``in_centre``), the
+    centre's number (``centre_n``), and a bitmap of those that the class lacks (``_LACKS``),
+    where several can fall on one bit."""
+    found = pairs.join(sets.select("class", F.col("shingles").alias("own")), "class").join(
+        sets.select(F.col("class").alias("centre"), F.col("shingles").alias("of")), "centre")
+    found = found.withColumn("lacks", F.array_except("of", "own"))
+    bits = [F.expr(f"""aggregate(lacks, 0L, (bits, s) ->
+        if((s >> 6 & {len(_LACKS) - 1}) = {k}, bits | shiftleft(1L, cast(s & 63 as int)), bits))""").alias(name)
+            for k, name in enumerate(_LACKS)]
+    return found.select("class", "centre", F.size("of").alias("centre_n"),
+                        (F.size("of") - F.size("lacks")).alias("in_centre"), *bits)
+
+
 def _large_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Links between large sets, enough to connect every component."""
     spark = docs.sparkSession
@@ -195,29 +214,41 @@ def _large_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     judged = materialize(_compare(led, sets), "led-pairs")
 
     # Members that their leader did not join are compared with all others of their lists, but
-    # for those whose distances to a common leader already keep them apart.
+    # for those that a set near the whole list, its centre, already tells apart.
     groups = connected(judged.filter("linked").select("a", "b"))
-    pivots = judged.groupBy("a").agg(F.min_by(F.struct("b", "likeness"), "b").alias("pivot"))
     members = lists.join(groups, F.col("class") == F.col("vertex"), "left").select(
         "shingle", "class", "n", "n_shared", F.coalesce("component", "class").alias("group"))
     mixed = members.groupBy("shingle").agg(
         F.min("group").alias("first"), F.max("group").alias("last")).filter("first <> last")
+    # Of the leaders that a class was compared with, the one compared with the most classes.
+    led_by = judged.groupBy("b").agg(F.count("*").alias("follow"))
+    pivots = judged.join(led_by, "b").groupBy(F.col("a").alias("class")).agg(
+        F.max(F.struct("follow", "b")).alias("pivot"))
     members = materialize(
         members.join(mixed.select("shingle"), "shingle").join(leaders.select(
             "shingle", "least_n", F.col("leader.class").alias("leader")), "shingle")
-        .join(pivots.withColumnRenamed("a", "class"), "class", "left"), "mixed-lists")
-    led_groups = members.filter("class = leader").select(
-        "shingle", F.col("group").alias("led_group"))
-    apart = members.join(led_groups, "shingle").filter(
+        .join(pivots, "class", "left"), "mixed-lists")
+    centres = members.groupBy("shingle").agg(
+        F.coalesce(F.max("pivot")["b"], F.min("leader")).alias("centre"),
+        F.min(F.when(F.col("class") == F.col("leader"), F.col("group"))).alias("led_group"))
+    members = members.drop("pivot").join(centres, "shingle")
+    placed = materialize(_against_centres(members.select("class", "centre").distinct(), sets), "centres")
+    members = members.join(placed, ["class", "centre"])
+    apart = members.filter(
         (F.col("group") != F.col("led_group"))
         & _similar(F.col("n_shared"), F.col("n"), F.greatest("least_n", least)))
-    other = members.select("shingle", *[
-        F.col(c).alias(f"other_{c}") for c in ("class", "n", "n_shared", "group", "pivot")])
-    far = ((F.col("pivot.b") == F.col("other_pivot.b"))
-           & (F.abs(F.col("pivot.likeness") - F.col("other_pivot.likeness"))
-              > 1 - PERCENT / 100 + 1e-9))
+    own_columns = ["class", "n", "n_shared", "group", "in_centre", *_LACKS]
+    other = members.select("shingle", *[F.col(c).alias(f"other_{c}") for c in own_columns])
+    # What two sets have in common lies in the centre, but for what neither lacks there, or is
+    # among what each shares with anyone outside it.
+    lacking = sum((F.bit_count(F.col(c).bitwiseOR(F.col(f"other_{c}"))) for c in _LACKS[1:]),
+                  F.bit_count(F.col(_LACKS[0]).bitwiseOR(F.col(f"other_{_LACKS[0]}"))))
+    inside = F.least("in_centre", "other_in_centre", F.col("centre_n") - lacking)
+    outside = F.greatest(F.lit(0), F.least(
+        F.col("n_shared") - F.col("in_centre"), F.col("other_n_shared") - F.col("other_in_centre")))
     pairs = apart.join(other, "shingle").filter(
-        (F.col("group") != F.col("other_group")) & fits & ~F.coalesce(far, F.lit(False))
+        (F.col("group") != F.col("other_group")) & fits
+        & _similar(inside + outside, F.col("n"), F.col("other_n"))
     ).select(F.least("class", "other_class").alias("a"), F.greatest("class", "other_class")
              .alias("b")).distinct()
     crossed = _compare(pairs, sets)
