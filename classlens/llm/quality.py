@@ -1,8 +1,9 @@
 """Judge the quality of texts by their nearest labelled neighbours.
 
-A text is described by how often its characters' classes follow one another and how often
-words repeat. A singular value decomposition of a bounded sample of labelled texts gives a
-small latent space; the sample's vectors go to every task, each text is compared with all of
+A text is described by its words, weighted by how rare they are, by how often its characters'
+classes follow one another and by how often words repeat. The texts of a bounded labelled
+sample are described where they lie; a singular value decomposition of what comes back gives a
+small latent space. The sample's vectors go to every task, each text is compared with all of
 them in blocks of exact cosine products, and the nearest vote, weighted by similarity.
 """
 
@@ -25,6 +26,8 @@ SAMPLE_PER_LABEL = 1500
 DIMENSIONS = 48
 NEIGHBOURS = 15
 KEEP_FROM = 0.3
+#: How much words count beside the form of a text.
+TERM_WEIGHT = 0.25
 ROWS_TOGETHER = 512
 
 #: Classes of characters: letters (any byte of a non-ASCII one), capitals, digits, white
@@ -37,14 +40,17 @@ for _i, _characters in enumerate(_CLASSES):
         _CLASS[ord(_c)] = _i
 _N = len(_CLASSES)
 _EXTRA = 4
+#: Words are counted in so many slots, by their hashes.
+TERMS = 1024
+_WIDTH = _N**3 + _EXTRA + TERMS
 
 
 def features(texts: pa.Array) -> np.ndarray:
-    """A row per text: shares of each run of three character classes, and of words that
-    repeat the last, second last, third last or fourth last word."""
+    """A row per text: shares of each run of three character classes, of words that repeat the
+    last, second last, third last or fourth last word, and of each slot of words."""
     data, offsets = text_bytes(texts)
     n = len(texts)
-    out = np.zeros((n, _N**3 + _EXTRA), np.float32)
+    out = np.zeros((n, _WIDTH), np.float32)
     kinds = _CLASS[data]
     runs = (kinds[:-2] * _N + kinds[1:-1]) * _N + kinds[2:] if len(kinds) > 2 else kinds[:0]
     words, places = word_hashes(texts, NOT_SPACE)
@@ -56,6 +62,9 @@ def features(texts: pa.Array) -> np.ndarray:
         for back in range(1, _EXTRA + 1):
             if len(w) > back:
                 out[i, _N**3 + back - 1] = np.sqrt(np.mean(w[back:] == w[:-back]))
+        if len(w):
+            slots = (w % np.uint64(TERMS)).astype(np.int64)
+            out[i, -TERMS:] = np.sqrt(np.bincount(slots, minlength=TERMS) / len(w))
     return out
 
 
@@ -63,13 +72,14 @@ def features(texts: pa.Array) -> np.ndarray:
 class Model:
     """Labelled latent vectors, the projection into their space, and the share of label 1."""
 
+    weights: np.ndarray
     centre: np.ndarray
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
 
     def project(self, rows: np.ndarray) -> np.ndarray:
-        v = (rows - self.centre) @ self.projection
+        v = (rows * self.weights - self.centre) @ self.projection
         return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
@@ -81,32 +91,54 @@ class Model:
         return np.where(rows.any(axis=1), votes, 0.5)
 
 
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches):
+        for start in range(0, batch.num_rows, ROWS_TOGETHER):
+            part = batch.slice(start, ROWS_TOGETHER)
+            rows = [row.tobytes() for row in features(part.column("text")).astype(np.float16)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("label"), pa.array(rows, pa.binary())], names=["label", "features"])
+
+
 def fit(labelled: DataFrame) -> Model | None:
     """Learn from a bounded sample of texts with a ``label`` of 0 or 1 (see ``with_labels``);
     rows without label or text teach nothing, and without rows there is no model."""
     rows = labelled.select(F.col("text").cast("string"), F.col("label").cast("int")).dropna()
-    found = rows.toPandas().sort_values(["label", "text"])
-    if found.empty:
+    found = rows.mapInArrow(_describe, "label int, features binary").orderBy("label", "features").toArrow()
+    if not found.num_rows:
         return None
-    texts, labels = found["text"].tolist(), found["label"].to_numpy(np.float64)
-    x = np.concatenate([features(pa.array(texts[i : i + ROWS_TOGETHER]))
-                        for i in range(0, len(texts), ROWS_TOGETHER)])
+    labels = found.column("label").to_numpy().astype(np.float64)
+    x = np.empty((found.num_rows, _WIDTH), np.float32)
+    for i, row in enumerate(found.column("features")):
+        x[i] = np.frombuffer(row.as_buffer(), np.float16)
+    del found
+    weights = np.ones(_WIDTH, np.float32)
+    weights[-TERMS:] = TERM_WEIGHT * np.log((1 + len(x)) / (1 + (x[:, -TERMS:] > 0).sum(axis=0)))
+    x *= weights
     centre = x.mean(axis=0)
-    _, _, v = np.linalg.svd(x - centre, full_matrices=False)
-    model = Model(centre, v[:DIMENSIONS].T.copy(), np.zeros(0), labels)
-    model.vectors = model.project(x)
+    x -= centre
+    # The leading right singular vectors, by iterating over a slightly larger subspace.
+    v = np.random.default_rng(1).standard_normal((_WIDTH, DIMENSIONS + 16)).astype(np.float32)
+    for _ in range(8):
+        v, _ = np.linalg.qr(x.T @ (x @ v))
+    _, _, turn = np.linalg.svd(x @ v, full_matrices=False)
+    model = Model(weights, centre, (v @ turn.T)[:, :DIMENSIONS].copy(), np.zeros(0), labels)
+    vectors = x @ model.projection
+    model.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return model
 
 
-def judge(documents: DataFrame, labelled: DataFrame, columns: list[str]) -> DataFrame:
+def judge(
+    documents: DataFrame, labelled: DataFrame, columns: list[str], score_name: str = "quality_score"
+) -> DataFrame:
     """A quality score (0 to 1, higher: label 1 likelier) for each document.
 
-    Returns ``columns`` of each input row and ``quality_score``, which replaces a column of
-    that name. A null text or one of fewer than three bytes shows nothing and scores 0.5, as
+    Returns ``columns`` of each input row and the score as ``score_name``, which replaces a
+    column of that name. A null text or one of fewer than three bytes shows nothing and scores 0.5, as
     every text does without labelled rows.
     """
     model = fit(labelled)
-    kept = [c for c in columns if c != "quality_score"]
+    kept = [c for c in columns if c != score_name]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -116,12 +148,12 @@ def judge(documents: DataFrame, labelled: DataFrame, columns: list[str]) -> Data
                          else np.clip(model.score(features(part.column("text"))), 0, 1))
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(c) for c in kept], pa.array(score.astype(np.float64))],
-                    names=[*kept, "quality_score"])
+                    names=[*kept, score_name])
 
     taken = documents.select(*dict.fromkeys([*kept, "text"])).withColumn(
         "text", F.col("text").cast("string"))
     schema = T.StructType([*[taken.schema[c] for c in kept],
-                           T.StructField("quality_score", T.DoubleType())])
+                           T.StructField(score_name, T.DoubleType())])
     return taken.mapInArrow(rate, schema)
 
 
