@@ -58,6 +58,9 @@ RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
+#: Matches counted together.
+TOGETHER = 256
+
 _FINDINGS = "array<struct<start: int, end: int, rule: string>>"
 LEDGER = T.StructType([
     T.StructField("blob", T.StringType()),
@@ -83,7 +86,8 @@ def _find(text: Column, rule: Rule) -> Column:
         F.transform(matched, F.length).alias("size"),
         F.transform(judged, F.length).alias("judged"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_FINDINGS})").alias("found"))
+    none = F.expr(f"cast(array() as {_FINDINGS})")
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + piece["gap"]
@@ -92,7 +96,19 @@ def _find(text: Column, rule: Rule) -> Column:
         found = F.when(piece["judged"] >= rule.least, F.concat(state["found"], F.array(hit)))
         return F.struct(end.alias("at"), F.coalesce(found, state["found"]).alias("found"))
 
-    spans = F.aggregate(steps, start, step, lambda state: state["found"])
+    def place(state: Column, part: Column) -> Column:
+        moved = F.concat(state["starts"], F.array(state["at"]))
+        return F.struct((state["at"] + part["at"]).alias("at"), moved.alias("starts"))
+
+    # Lists are copied as they grow, so places are first counted within groups of matches.
+    groups = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / TOGETHER).cast("int"))
+    parts = F.transform(groups, lambda i: F.aggregate(
+        F.slice(steps, i * TOGETHER + 1, F.lit(TOGETHER)), start, step))
+    first = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("starts"))
+    starts = F.aggregate(parts, first, place, lambda state: state["starts"])
+    spans = F.flatten(F.zip_with(parts, starts, lambda part, at: F.transform(
+        part["found"], lambda f: F.struct((f["start"] + at).alias("start"), (f["end"] + at).alias("end"),
+                                          f["rule"].alias("rule")))))
     return F.when(text.rlike(rule.pattern), spans).otherwise(
         F.expr(f"cast(array() as {_FINDINGS})"))
 
@@ -143,15 +159,18 @@ def scan(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) ->
         read_stored(spark, ledger, LEDGER)
         .filter(F.size("findings") > 0)
         .groupBy("blob")
-        .agg(F.array_distinct(F.flatten(F.collect_list("findings"))).alias("findings"))
+        .agg(F.flatten(F.collect_list("findings")).alias("findings"))
     )
     current = F.filter("findings", lambda f: F.array_contains(keys, f["rule"]))
     ranked = F.array_sort(F.transform(current, lambda f: F.struct(
         f["start"].alias("start"), rank[f["rule"]].alias("rank"), f["end"].alias("end"),
         f["rule"].alias("rule"))))
-    listed = F.transform(ranked, lambda f: F.struct(
+    sorted_ = paths.join(by_blob, "blob", "left").select("doc_id", "blob", ranked.alias("ranked"))
+    # A content that was scanned twice at once has each finding twice, side by side.
+    once = F.filter("ranked", lambda f, i: (i == 0) | (f != F.element_at("ranked", F.greatest(i, F.lit(1)))))
+    listed = F.transform(once, lambda f: F.struct(
         f["start"].alias("start"), f["end"].alias("end"), f["rule"].alias("rule")))
-    return paths.join(by_blob, "blob", "left").select(
+    return sorted_.select(
         "doc_id", "blob",
         F.coalesce(listed, F.expr(f"cast(array() as {_FINDINGS})")).alias("findings"))
 
@@ -159,21 +178,24 @@ def scan(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) ->
 def redact(documents: DataFrame, ledger: str, mark: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced by ``mark``; other columns stay, and
     ``n_chars``, where there is one, is counted anew for changed texts."""
+    # Longer names than any column has clash with none.
+    blob, findings = (name + max(documents.columns, key=len) for name in ("_blob_", "_findings_"))
     found = scan(documents, ledger).filter(F.size("findings") > 0).select(
-        F.col("blob").alias("_blob"), F.col("findings").alias("_findings"))
-    secrets = materialize(found.dropDuplicates(["_blob"]), "secrets")
-    joined = documents.join(secrets, content_address(documents["text"]) == F.col("_blob"), "left")
+        F.col("blob").alias(blob), F.col("findings").alias(findings))
+    secrets = materialize(found.dropDuplicates([blob]), "secrets")
+    joined = documents.join(secrets, content_address(documents["text"]) == F.col(blob), "left")
     clean = F.expr("""
-        aggregate(_findings, named_struct('at', 0, 'out', ''), (s, f) -> if(f.end <= s.at, s,
+        aggregate(:findings, named_struct('at', 0, 'out', ''), (s, f) -> if(f.end <= s.at, s,
             named_struct('at', f.end, 'out', concat(s.out,
                 if(f.start >= s.at, concat(substring(text, s.at + 1, f.start - s.at), :mark),
                    '')))),
             s -> concat(s.out, substring(text, s.at + 1)))""".replace(
+        ":findings", f"`{findings}`").replace(
         ":mark", "'" + mark.replace("\\", "\\\\").replace("'", "\\'") + "'"))
-    out = joined.withColumn("text", F.when(F.col("_blob").isNull(), F.col("text")).otherwise(clean))
+    out = joined.withColumn("text", F.when(F.col(blob).isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("_blob").isNull(), F.col("n_chars")).otherwise(
+        out = out.withColumn("n_chars", F.when(F.col(blob).isNull(), F.col("n_chars")).otherwise(
             F.length("text")).cast(kind))
     return out.select(*documents.columns)
 
