@@ -19,8 +19,8 @@ from classlens.llm.inputs import held_out, read_table
 from classlens.llm.words import chunks, text_bytes
 
 RUNS = 1 << 14
-#: Up to so many languages, every split into two groups is a bit; above, random splits.
-ALL_SPLITS = 6
+#: Bits of a codeword for each doubling of the number of languages.
+BITS = 10
 #: A text is ambiguous when its best language gets less than this share.
 CLEAR = 0.6
 
@@ -31,15 +31,19 @@ _ASCII_LETTER[65:91] = _ASCII_LETTER[97:123] = True
 
 
 def codewords(n: int) -> np.ndarray:
-    """Codewords of ``n`` languages, a row each, of -1 and 1."""
+    """Codewords of ``n`` languages, a row each, of -1 and 1.
+
+    Each bit splits the languages into two groups. Splits are drawn at random, and the bits are
+    as many different ones as ``BITS`` asks for; few languages don't have so many.
+    """
     if n <= 1:
         return np.ones((n, 1))
-    if n <= ALL_SPLITS:
-        bits = np.arange(1, 1 << (n - 1))
-        return np.where((bits[None, :] >> np.arange(n)[:, None]) & 1, 1.0, -1.0)
-    rng = np.random.default_rng(n)
-    tries = [rng.choice([-1.0, 1.0], (n, 10 * int(np.ceil(np.log2(n))))) for _ in range(50)]
-    return max(tries, key=lambda code: -(code @ code.T - 2 * code.shape[1] * np.eye(n)).max())
+    bits = BITS * int(np.ceil(np.log2(n)))
+    draw = np.random.default_rng(n)
+    splits = draw.choice([-1.0, 1.0], (n, 64 * bits))
+    splits = np.unique(splits * -splits[0], axis=1)
+    splits = splits[:, (splits > 0).any(axis=0)]
+    return splits[:, draw.permutation(splits.shape[1])[:bits]]
 
 
 def _runs(data: np.ndarray) -> np.ndarray:
