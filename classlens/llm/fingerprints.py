@@ -18,7 +18,9 @@ from classlens.llm.inputs import materialize, read_table
 SAMPLES = 64
 #: Rows of the table of random draws; a term combines three of them.
 DRAWS = 4096
-NEIGHBOURS_TOGETHER = 2048
+#: Documents that are put beside each other at a time, about.
+NEIGHBOURS_TOGETHER = 512
+QUANTILES = 64
 
 
 def _uniform(*parts: Column) -> Column:
@@ -149,18 +151,27 @@ def with_next(documents: DataFrame) -> DataFrame:
     """Each document beside the one with the next smaller id (after the last, the first).
 
     Returns ``part``, ``place`` (unique within ``part``), ``guest``, ``doc_id``, ``text`` and
-    ``next_text``, partitioned by ``part``. Ids are cut into ranges of a few thousand rows;
+    ``next_text``, partitioned by ``part``. Ids are cut into ranges of a few hundred rows;
     the largest document of each range is a guest at the end of the range above, where it
     follows the smallest. Null ids come last; texts of equal ids are ordered by their hash.
     """
     docs = documents.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias(
             "text"))
-    ids = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                   F.count("*").alias("n")).first()
-    low, high = (ids["low"] or 0) - 1, ids["high"] or 0
-    width = max(1, -(-(high - low + 1) * NEIGHBOURS_TOGETHER // max(1, ids["n"])))
-    part = F.floor((F.coalesce("doc_id", F.lit(low)) - low) / F.lit(width))
+    # Ranges are equally wide between neighbouring quantiles, so that ids far from all others
+    # don't widen the rest.
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
+    ids = docs.agg(F.percentile_approx("doc_id", shares, 100 * QUANTILES).alias("cuts"),
+                   F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
+    low = (ids["low"] or 0) - 1
+    cuts = sorted({low, *(ids["cuts"] or []), (ids["high"] or 0) + 1})
+    ranges = max(1, -(-ids["n"] // (QUANTILES * NEIGHBOURS_TOGETHER)))
+    own_id = F.coalesce("doc_id", F.lit(low))
+    between = F.size(F.filter(F.array(*map(F.lit, cuts[1:-1]), F.lit(None).cast("long")), lambda cut: cut <= own_id))
+    start = F.element_at(F.array(*map(F.lit, cuts)), between + 1)
+    width = F.element_at(F.array(*[F.lit(-(-(b - a) // ranges)) for a, b in zip(cuts, cuts[1:], strict=False)]),
+                         between + 1)
+    part = between.cast("long") * ranges + F.floor((own_id - start) / width)
     order = F.struct(F.coalesce("doc_id", F.lit(low)), F.xxhash64("text"))
     keyed = docs.select(part.alias("own"), order.alias("key"), "doc_id", "text")
 
