@@ -30,8 +30,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labelled = with_labels(docs, read_table(spark, sf_dir, "labels"))
-    return judge(docs, labelled, docs.columns).filter(
-        F.col("quality_score") >= KEEP_FROM).select(*docs.columns)
+    # A longer name than any column has clashes with none.
+    score = "_" + max(docs.columns, key=len)
+    return judge(docs, labelled, docs.columns, score).filter(
+        F.col(score) >= KEEP_FROM).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
