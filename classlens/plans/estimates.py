@@ -1,7 +1,7 @@
-"""Approximate counts and quantiles for national-scale summaries.
+"""Distinct counts and quantiles for national-scale summaries.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles) merge across
-tasks, so a group of any size costs a fixed amount of memory per task.
+Distinct values are counted exactly, in two steps that combine within tasks. Quantiles are
+estimated by sketches (Greenwald-Khanna) that merge across tasks in a fixed amount of memory.
 """
 
 from __future__ import annotations
