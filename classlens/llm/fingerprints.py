@@ -206,7 +206,8 @@ def fingerprint_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = lines.filter("not guest").select(
         "part", "place", "doc_id", "n_chars",
         F.sha2(F.concat("start", "new_end"), 256).alias("edited_sha256"))
-    both = sample_edits(lines, ["part", "place"])
+    # With the same columns as above, the shuffle of all texts serves both.
+    both = sample_edits(lines, ["part", "place", "doc_id"]).drop("doc_id")
     after = F.lead("own").over(W.partitionBy("part").orderBy("place"))
     return facts.join(both.withColumn("after", after), ["part", "place"]).select(
         "doc_id", "n_chars", "edited_sha256",
