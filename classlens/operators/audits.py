@@ -278,10 +278,16 @@ def distinct_classes_per_school(adoptions: DataFrame) -> DataFrame:
 
 
 def title_isbn_groups(adoptions: DataFrame) -> DataFrame:
-    """Per edition and title text: distinct ISBNs, rows and schools."""
-    return adoptions.groupBy("edition", "title").agg(
+    """Per edition and title text: distinct ISBNs, rows and schools.
+
+    Rows are first counted per book and school, since counting two columns' distinct values
+    at once multiplies the rows it reads.
+    """
+    books = adoptions.groupBy("edition", "title", "isbn", "school_code").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    return books.groupBy("edition", "title").agg(
         F.count_distinct("isbn").alias("n_isbns"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("_rows").alias("n_rows"),
         F.count_distinct("school_code").alias("n_schools"),
     )
 

@@ -134,13 +134,17 @@ def merge_revisions(spark: SparkSession, incoming: DataFrame, table: str) -> Dat
     Merging the same rows again, or in another order, gives the same rows.
     """
     known = _stored_years(spark, table)
-    for (year,) in incoming.select("school_year").distinct().collect():
-        stored = read_current(spark, f"{table}/{year}", RAW_ENROLMENT)
-        arrived = incoming.where(F.col("school_year").eqNullSafe(year))
-        merged = latest_revisions(stored.unionByName(arrived.select(*REVISION_COLUMNS)))
-        write_version(spark, merged, f"{table}/{year}")
-        if year not in known:
-            append_rows(spark.createDataFrame([(year,)], YEARS), f"{table}/_years")
+    # Kept, so that the extracts are read once and not for every year.
+    incoming = incoming.select(*REVISION_COLUMNS).persist()
+    try:
+        for (year,) in incoming.select("school_year").distinct().collect():
+            stored = read_current(spark, f"{table}/{year}", RAW_ENROLMENT)
+            arrived = incoming.where(F.col("school_year").eqNullSafe(year))
+            write_version(spark, latest_revisions(stored.unionByName(arrived)), f"{table}/{year}")
+            if year not in known:
+                append_rows(spark.createDataFrame([(year,)], YEARS), f"{table}/_years")
+    finally:
+        incoming.unpersist()
     return read_revisions(spark, table)
 
 
