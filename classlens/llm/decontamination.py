@@ -1,9 +1,9 @@
 """Find benchmark passages inside documents with winnowed fingerprints.
 
 Every window of ten words keeps the smallest hash of its five-word runs. Two equal windows
-keep the same one, so joining the fingerprints of documents and benchmark items finds every
-shared passage of ten words or more; a hit is then extended by comparing the whole windows
-that kept the fingerprint, and overlapping windows unite into the passage's words.
+keep the same one, so joining the distinct fingerprints of documents and benchmark items finds
+every shared passage of ten words or more. Each hit is then extended over the words before and
+after it that are alike on both sides, and counts if it grows to a whole window.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlens.llm.inputs import hash_bitmap, in_bitmap, read_table
@@ -20,38 +20,76 @@ from classlens.llm.words import ALPHANUMERIC, chunks, gram_hashes, word_hashes
 
 WINDOW = 10
 GRAM = 5
-
-_WINDOW_TYPE = pa.struct([("start", pa.int64()), ("size", pa.int64()), ("finger", pa.int64()),
-                          ("content", pa.int64())])
-
-
-def _windows(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprint and content hash of every window of ``size`` words."""
-    content = gram_hashes(words, size)
-    if size <= GRAM or len(content) == 0:
-        return content, content
-    grams = gram_hashes(words, GRAM)
-    kept = np.lib.stride_tricks.sliding_window_view(grams, size - GRAM + 1).min(axis=1)
-    return kept, content
-
-
-def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_FINGERPRINT = "size long, finger long, start long, before array<long>, after array<long>"
+
+
+def _run(size: int) -> int:
+    """Words in the fingerprint of a window: a short item's window is its own fingerprint."""
+    return GRAM if size == WINDOW else size
+
+
+def _fingerprints(
+    words: np.ndarray, offsets: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the runs that windows of ``size`` words keep, and their hashes."""
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    if len(words) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    at = np.flatnonzero(text[: len(text) - size + 1] == text[size - 1 :])
+    runs = gram_hashes(words, _run(size))
+    if _run(size) < size:
+        inside = np.lib.stride_tricks.sliding_window_view(runs, size - _run(size) + 1)
+        at = np.unique(at + inside.argmin(axis=1)[at])
+    return at, runs[at]
+
+
+def _neighbours(words: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray):
+    """The words at each row of ``places``, null outside the text from ``low`` to ``high``."""
+    outside = (places < low[:, None]) | (places >= high[:, None])
+    found = words[np.where(outside, 0, places)].view(np.int64) if len(words) else places
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(len(places) + 1) * places.shape[1], pa.int32()),
+        pa.array(found.ravel(), pa.int64(), mask=outside.ravel()))
+
+
+def _described(
+    words: np.ndarray, offsets: np.ndarray, found: list[tuple[int, np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, list[pa.Array]]:
+    """The text of each fingerprint, given as size, places and hashes, and its columns."""
+    at = np.concatenate([a for _, a, _ in found] or [np.zeros(0, np.int64)])
+    size = np.repeat([s for s, _, _ in found], [len(a) for _, a, _ in found]).astype(np.int64)
+    finger = np.concatenate([f for _, _, f in found] or [np.zeros(0, np.uint64)])
+    text = np.searchsorted(offsets, at, side="right") - 1
+    low, high = offsets[text], offsets[text + 1]
+    reach = np.arange(WINDOW - GRAM)
+    after = at + np.where(size == WINDOW, GRAM, size)
+    return text, [
+        pa.array(size), pa.array(finger.view(np.int64)), pa.array(at - low),
+        _neighbours(words, at[:, None] - 1 - reach, low, high),
+        _neighbours(words, after[:, None] + reach, low, high)]
+
+
+def _item_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         words, offsets = word_hashes(batch.column("text"), ALPHANUMERIC)
-        ids = batch.column("item_id").to_pylist()
-        rows: list[tuple] = []
-        for item, a, b in zip(ids, offsets[:-1], offsets[1:], strict=True):
-            if b > a:
-                size = min(WINDOW, int(b - a))
-                finger, content = _windows(words[a:b], size)
-                rows += [(item, size, f, c) for f, c in
-                         zip(finger.view(np.int64).tolist(), content.view(np.int64).tolist(),
-                             strict=True)]
-        columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-        types = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        lengths = np.diff(offsets)
+        found = []
+        for size in np.unique(np.minimum(lengths[lengths > 0], WINDOW)).tolist():
+            at, finger = _fingerprints(words, offsets, size)
+            own = lengths[np.searchsorted(offsets, at, side="right") - 1]
+            own = (own == size) | (size == WINDOW)
+            found.append((size, at[own], finger[own]))
+        text, columns = _described(words, offsets, found)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-            names=["item_id", "size", "finger", "content"])
+            [batch.column("item_id").take(pa.array(text)), *columns],
+            names=["item_id", "size", "finger", "start", "before", "after"])
+
+
+def _alike(side: str) -> Column:
+    """How many words on one side of a hit are alike, counted from the hit."""
+    same = F.zip_with(side, f"item_{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    other = F.array_position(same, False)
+    return F.when(other > 0, other - 1).otherwise(F.lit(WINDOW - GRAM))
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -64,31 +102,21 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     words) are reported once; hits of an item without id count, but it is not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    windows = items.mapInArrow(
-        _item_windows, "item_id string, size long, finger long, content long").distinct()
-    bitmap = hash_bitmap(windows.select("finger"))
-    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
+    prints = items.mapInArrow(_item_fingerprints, f"item_id string, {_FINGERPRINT}").select(
+        "item_id", "size", "finger", F.col("before").alias("item_before"),
+        F.col("after").alias("item_after")).distinct()
+    bitmap = hash_bitmap(prints.select("finger"))
+    sizes = sorted(r["size"] for r in prints.select("size").distinct().collect())
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             words, offsets = word_hashes(batch.column("text"), ALPHANUMERIC)
-            n_texts = batch.num_rows
-            found: list[tuple[np.ndarray, ...]] = []
+            found = []
             for size in sizes:
-                finger, content = _windows(words, size)
-                at = np.flatnonzero(in_bitmap(bitmap, finger))
-                row = np.searchsorted(offsets, at, side="right") - 1
-                within = at + size <= offsets[row + 1]
-                at, row = at[within], row[within]
-                found.append((row, at - offsets[row], np.full(len(at), size),
-                              finger[at].view(np.int64), content[at].view(np.int64)))
-            row, *values = ([np.concatenate(x) for x in zip(*found, strict=True)] if found
-                            else [np.zeros(0, np.int64)] * 5)
-            order = np.argsort(row, kind="stable")
-            structs = pa.StructArray.from_arrays(
-                [pa.array(v[order], pa.int64()) for v in values], fields=list(_WINDOW_TYPE))
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(row[order], np.arange(n_texts + 1)), pa.int32()), structs)
+                at, finger = _fingerprints(words, offsets, size)
+                known = in_bitmap(bitmap, finger)
+                found.append((size, at[known], finger[known]))
+            text, columns = _described(words, offsets, found)
             sums = np.zeros(len(words) + 1, np.uint64)
             np.cumsum(words * (np.arange(len(words), dtype=np.uint64) * np.uint64(2)
                                + np.uint64(1)), out=sums[1:])
@@ -96,31 +124,33 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             plain = np.zeros(len(words) + 1, np.uint64)
             np.cumsum(words, out=plain[1:])
             digest = (sums[offsets[1:]] - sums[offsets[:-1]]
-                      - place * (plain[offsets[1:]] - plain[offsets[:-1]]))
+                      - place * (plain[offsets[1:]] - plain[offsets[:-1]])).view(np.int64)
+            # Every text has a row of its own, under a key of its own, beside its fingerprints.
+            n = batch.num_rows
+            whole = [pa.array(np.zeros(n, np.int64)), pa.array(digest),
+                     *[pa.nulls(n, c.type) for c in columns[2:]]]
+            text = np.concatenate([np.arange(n), text])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()),
-                 pa.array(digest.view(np.int64)), lists],
-                names=["doc_id", "n_words", "digest", "windows"])
+                [batch.column("doc_id").take(pa.array(text)), pa.array(np.diff(offsets)[text]),
+                 pa.array(digest[text]),
+                 *[pa.concat_arrays(pair) for pair in zip(whole, columns, strict=True)]],
+                names=["doc_id", "n_words", "digest", "size", "finger", "start", "before",
+                       "after"])
 
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    scanned = docs.mapInArrow(
-        candidates,
-        "doc_id long, n_words long, digest long, "
-        "windows array<struct<start: long, size: long, finger: long, content: long>>",
-    ).select("doc_id", "n_words", "digest", F.explode_outer("windows").alias("w"))
-    # Texts without candidates get keys of their own, so that they don't meet in one task.
-    hits = scanned.select(
-        "doc_id", "n_words", "digest", F.col("w.start").alias("start"),
-        F.coalesce("w.size", F.lit(0)).alias("size"),
-        F.coalesce("w.finger", "digest").alias("finger"),
-        F.coalesce("w.content", F.lit(0)).alias("content"),
-    ).join(
-        windows.withColumn("hit", F.lit(True)), ["size", "finger", "content"], "left")
+    scanned = docs.mapInArrow(candidates, f"doc_id long, n_words long, digest long, {_FINGERPRINT}")
+    run = F.when(scanned["size"] == WINDOW, GRAM).otherwise(scanned["size"])
+    hits = scanned.join(
+        prints.withColumnsRenamed({"size": "item_size", "finger": "item_finger"}),
+        (F.col("size") == F.col("item_size")) & (F.col("finger") == F.col("item_finger"))
+        & ((F.col("size") < WINDOW) | (_alike("before") + GRAM + _alike("after") >= WINDOW)),
+        "left")
+    hit = F.col("item_size").isNotNull()
     per_doc = hits.groupBy("doc_id", "n_words", "digest").agg(
-        F.array_sort(F.collect_set(F.when(
-            F.col("hit"), F.struct("start", (F.col("start") + F.col("size")).alias("end"))))
-        ).alias("windows"),
-        F.array_sort(F.collect_set(F.when(F.col("hit"), F.col("item_id")))).alias("item_ids"),
+        F.array_sort(F.collect_set(F.when(hit, F.struct(
+            (F.col("start") - _alike("before")).alias("start"),
+            (F.col("start") + run + _alike("after")).alias("end"))))).alias("windows"),
+        F.array_sort(F.collect_set(F.when(hit, F.col("item_id")))).alias("item_ids"),
     )
     united = F.expr("""
         aggregate(windows, cast(array() as array<struct<start: bigint, end: bigint>>), (s, w) ->
