@@ -12,6 +12,9 @@ first cut into short segments that line up:
 - Segments that share an anchor but differ are ordered column by column, from the right. After
   each round, neighbours with a common prefix of ``LENGTH`` bytes hold equal strings, and all
   but the earliest are repeats.
+- An anchor with more than ``CROWD`` unlike segments, such as a passage that very many documents
+  put between words of their own, would fill one task. Its segments are split further, by each
+  string of ``LENGTH`` bytes in them, and the earliest of equal strings is found by grouping.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ _STARTS = LENGTH - ANCHOR + 1
 WIDTH = _STARTS - 1 + LENGTH
 #: Segments ordered together at least, where a task has as many.
 TOGETHER = 20_000
+#: Unlike segments of one anchor ordered in one task at most.
+CROWD = 20_000
 _PLACE = np.uint64((1 << 30) - 1)
 _ODD = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -187,6 +192,40 @@ def _order_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield ranges(table)
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of ``LENGTH`` bytes in the given segments, as a hash, and its start."""
+    for batch in batches:
+        data = np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8)
+        column = {c: batch.column(c).to_numpy() for c in ("doc", "row", "low", "high")}
+        sizes = column["high"] - column["low"] + 1
+        segment = np.repeat(np.arange(batch.num_rows), sizes)
+        step = np.arange(len(segment)) - (np.cumsum(sizes) - sizes)[segment]
+        lengths = sizes + LENGTH - 1
+        at = (np.cumsum(lengths) - lengths)[segment] + step
+        powers, inverse = power_tables(len(data))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+        strings = mix((sums[at + LENGTH] - sums[at]) * inverse[at])
+        yield pa.RecordBatch.from_pydict({
+            "string": strings.view(np.int64), "doc": column["doc"][segment],
+            "row": column["row"][segment], "low": column["low"][segment],
+            "start": column["low"][segment] + step})
+
+
+def _repeated_strings(segments: DataFrame) -> DataFrame:
+    """Repeated ranges of segments, from all their strings. Those of one segment overlap, so
+    together they are one range."""
+    strings = materialize(segments.mapInArrow(
+        _strings, "string long, doc long, row long, low long, start long"), "strings")
+    earliest = strings.groupBy("string").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc", "row", "start")).alias("first")
+    ).filter("n > 1").select("string", "first")
+    return strings.join(earliest, "string").filter(
+        "row <> first.row or start <> first.start").groupBy("row", "low").agg(
+        F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")
+    ).select("row", "start", "end")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: dict[str, list] = {k: [] for k in (
@@ -250,16 +289,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ).filter("row <> first_row or low <> first_low").select(
         "row", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end"))
 
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
-    chosen = materialize(kinds.join(several.select("anchor"), "anchor").select(
-        "first.row", "first.low"), "unlike-segments")
-    wanted = hash_bitmap(chosen.select(F.col("row").bitwiseXOR(F.col("low")).alias("place")))
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("unlike")).filter("unlike > 1")
+    chosen = materialize(kinds.join(several, "anchor").select(
+        "first.row", "first.low", "unlike"), "unlike-segments")
+
+    def segments(places: DataFrame) -> DataFrame:
+        wanted = hash_bitmap(places.select(F.col("row").bitwiseXOR(F.col("low")).alias("place")))
+        return docs.select("doc", "row", "text").mapInArrow(
+            _scan(firsts, shared, wanted), "anchor long, doc long, row long, low long, "
+            "high long, skip long, bytes binary").join(places, ["row", "low"], "left_semi").select(
+            "anchor", "doc", "row", "low", "high", "skip", "bytes")
+
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    unlike = docs.select("doc", "row", "text").mapInArrow(
-        _scan(firsts, shared, wanted), "anchor long, doc long, row long, low long, high long, "
-        "skip long, bytes binary").join(chosen, ["row", "low"], "left_semi").select(
-        "anchor", "doc", "row", "low", "high", "skip", "bytes").repartition(parts, "anchor").sortWithinPartitions("anchor")
-    earlier = unlike.mapInArrow(_order_segments, "row long, start long, end long")
+    earlier = segments(chosen.filter(F.col("unlike") <= CROWD)).repartition(
+        parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
+        _order_segments, "row long, start long, end long")
+    crowded = chosen.filter(F.col("unlike") > CROWD)
+    if not crowded.isEmpty():
+        earlier = earlier.unionByName(_repeated_strings(segments(crowded)))
 
     spans = later.unionByName(earlier).groupBy("row").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
