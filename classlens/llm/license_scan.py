@@ -47,6 +47,33 @@ NOTICES = {
         "permission notice appear in all copies",
     "unlicense-text": "This is free and unencumbered software released into the public domain. "
         "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
+    "gpl-3.0-preamble": "The licenses for most software and other practical works are designed to "
+        "take away your freedom to share and change the works. By contrast, the GNU General "
+        "Public License is intended to guarantee your freedom to share and change all versions of "
+        "a program--to make sure it remains free software for all its users",
+    "gpl-2.0-preamble": "The licenses for most software are designed to take away your freedom to "
+        "share and change it. By contrast, the GNU General Public License is intended to guarantee "
+        "your freedom to share and change free software--to make sure the software is free for "
+        "all its users",
+    "mit-disclaimer": "The software is provided \"as is\", without warranty of any kind, express or "
+        "implied, including but not limited to the warranties of merchantability, fitness for a "
+        "particular purpose and noninfringement. In no event shall the authors or copyright "
+        "holders be liable for any claim, damages or other liability",
+    "apache-2.0-disclaimer": "Unless required by applicable law or agreed to in writing, software "
+        "distributed under the License is distributed on an \"as is\" basis, without warranties or "
+        "conditions of any kind, either express or implied",
+    "apache-2.0-section-7": "Unless required by applicable law or agreed to in writing, Licensor "
+        "provides the Work (and each Contributor provides its Contributions) on an \"as is\" basis, "
+        "without warranties or conditions of any kind, either express or implied",
+    "mpl-2.0-disclaimer": "Covered Software is provided under this License on an \"as is\" basis, "
+        "without warranty of any kind, either expressed, implied, or statutory, including, without "
+        "limitation, warranties that the Covered Software is free of defects, merchantable, fit "
+        "for a particular purpose or non-infringing",
+    "mpl-2.0-text": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+        "v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
+    "bsd-disclaimer": "and any express or implied warranties, including, but not limited to, the "
+        "implied warranties of merchantability and fitness for a particular purpose are "
+        "disclaimed. In no event shall",
 }
 
 
@@ -70,10 +97,10 @@ def _wordings() -> dict[str, list[str]]:
     }
     for name, title in (("mit", "MIT"), ("isc", "ISC"), ("bsd", "BSD"),
                         ("bsd-2-clause", "BSD 2-Clause"), ("bsd-3-clause", "BSD 3-Clause")):
-        found[name] = [f"{start} {title} {end}" for start in ("under the", "under a", "under")
+        found[name] = [f"{start} {title} {end}" for start in ("the", "under a", "under")
                        for end in ("License", "Licence")]
         found[name] += [f"{title} licensed", f"License: {title}", f"License Identifier: {title}",
-                        f"under the terms of the {title} License"]
+                        f"{title} License Copyright"]
     for short, title, versions in (
         ("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
         ("AGPL", "Affero General", ("3",)),
@@ -105,6 +132,16 @@ def _words(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text.lower())
 
 
+def passages(name: str, text: str, words: int = 60) -> dict[str, str]:
+    """A whole licence text as notices of ``words`` words or more, named ``name#1`` and so on,
+    so that any part of it is found by itself."""
+    found = _words(text)
+    n = max(1, len(found) // words)
+    cuts = [len(found) * i // n for i in range(n + 1)]
+    return {f"{name}#{i}": " ".join(found[a:b])
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False), 1) if b > a}
+
+
 def _size(text: str) -> int:
     """Words in a shingle of a notice: a short notice is a single one."""
     return max(1, min(SHINGLE, len(_words(text))))
