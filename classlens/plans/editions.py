@@ -9,6 +9,7 @@ restarts neither skip nor double a file.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -263,12 +264,18 @@ def compact_edition(
 
     The rows become a new version of ``<destination>/<year>``: until the rewrite has fully
     succeeded the old one stays readable, and other editions are untouched.
+
+    Each file is written by one task. So that it reads little, the edition is first set apart
+    in Parquet files, as many as the source is read in, and each task joins an equal part of
+    them. A shuffle of single rows would hand it many times the bytes.
     """
     if n_files < 1:
         raise ValueError("n_files must be at least 1")
     rows = source.where(F.col("edition") == year).select(*ADOPTION_COLUMNS)
     table = f"{destination}/{year}"
-    write_version(spark, rows.repartition(n_files), table)
+    apart = f"{table}/apart-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(apart)
+    write_version(spark, spark.read.schema(rows.schema).parquet(apart).coalesce(n_files), table)
     return read_current(spark, table, ADOPTION_TABLE).select(*ADOPTION_COLUMNS)
 
 

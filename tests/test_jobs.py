@@ -16,6 +16,7 @@ from classlens.operators.cleaning import (
     latest_revisions,
 )
 from classlens.plans import editions, enrolment_jobs
+from classlens.schemas import ADOPTION_TABLE
 from classlens.sources.tables import Tables
 from classlens.sources.versions import read_current
 from tests.helpers import bag
@@ -99,6 +100,28 @@ def test_compaction_keeps_rows_and_bounds_files(spark, sf001, tmp_path):
     assert bag(rows.unionByName(other).collect()) == bag(t.book_adoptions.collect())
 
 
+def test_compaction_keeps_like_rows_together_in_even_files(spark, tmp_path):
+    """Files stay as compact as the source, also where one edition follows the other in it."""
+    n = 80_000
+    typed = {"edition": F.when(F.col("id") < n // 2, 202425).otherwise(202526),
+             "grade": F.lit(1), "published_at": F.lit("2024-09-10").cast("timestamp")}
+    # Made up for the test: one long text for every 100 neighbouring rows.
+    text = F.sha2((F.col("id") / 100).cast("int").cast("string"), 512)
+    rows = spark.range(0, n, 1, 8).select(
+        *[typed.get(c, text).cast(f).alias(c) for c, f in (
+            (f.name, f.dataType) for f in ADOPTION_TABLE.fields) if c in ADOPTION_COLUMNS])
+    rows.where("edition = 202425").write.parquet(str(tmp_path / "source"))
+    got = editions.compact_edition(spark, rows, str(tmp_path / "adoptions"), 202425, 2)
+    assert bag(got.collect()) == bag(rows.where("edition = 202425").select(*ADOPTION_COLUMNS).collect())
+
+    def sizes(pattern):
+        return [os.path.getsize(f) for f in glob.glob(str(tmp_path / pattern))]
+
+    files = sizes("adoptions/202425/v*/*.parquet")
+    assert len(files) == 2 and max(files) < 2 * min(files)
+    assert sum(files) < 1.5 * sum(sizes("source/*.parquet"))
+
+
 def test_ingest_rerun_replaces_table(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     wh = str(tmp_path / "enr")
