@@ -252,13 +252,14 @@ def approx_distinct_titles_by_region(adoptions: DataFrame, registry: DataFrame)
     """Distinct titles per edition and region of the school that year.
 
     Registry rows are reduced to distinct (year, school, region) first: repeated registry
-    rows would only repeat titles, which a distinct count ignores.
+    rows would only repeat titles, which a distinct count ignores. The places are the side that
+    is held in memory, a share per task; adoptions stream past it and are never sorted.
     """
     places = registry.select(
         F.col("school_year").alias("_r_year"), F.col("school_code").alias("_r_code"), "region"
     ).distinct()
     pairs = adoptions.select("edition", "school_code", "title").join(
-        places,
+        places.hint("shuffle_hash"),
         (F.col("edition") == F.col("_r_year")) & (F.col("school_code") == F.col("_r_code")),
         "left",
     ).select("edition", "region", "title")
