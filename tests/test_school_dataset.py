@@ -17,6 +17,12 @@ from tests.helpers import bag
 from tests.test_streaming import land
 
 
+def stored_classes(spark):
+    """The stored tables of classes; a published report view may have a like name."""
+    return [n.name for n in spark.catalog.listTables()
+            if n.name.startswith("classes_") and not n.isTemporary]
+
+
 def test_stored_tables_are_joined_without_a_shuffle(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     rows = {
@@ -31,8 +37,8 @@ def test_stored_tables_are_joined_without_a_shuffle(spark, sf001, tmp_path):
             assert table.count() > 0
             plan = table._jdf.queryExecution().executedPlan().toString()
             assert "SortMergeJoin" in plan and "Exchange" not in plan
-            assert any(n.name.startswith("classes_") for n in spark.catalog.listTables())
-        assert not any(n.name.startswith("classes_") for n in spark.catalog.listTables())
+            assert any(stored_classes(spark))
+        assert not any(stored_classes(spark))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
