@@ -162,12 +162,17 @@ def build_edition(
     tracked_books: DataFrame | None = None,
     enrolment: DataFrame | None = None,
     kept_subjects: DataFrame | None = None,
+    gather: bool = True,
 ) -> DataFrame:
-    """Build one edition into ``warehouse`` and return the rows stored per loaded file."""
+    """Build one edition into ``warehouse`` and return the rows stored per loaded file.
+
+    Pass ``gather=False`` where each task reads rows of one extract only, as from CSV files.
+    """
     registry, adoptions = edition_rows(
         raw_registry, raw_adoptions, source_files, isbn_fixes, edition, kept_subjects)
     write_versions(spark, {registry_table(warehouse, edition.year): registry,
-                           adoptions_table(warehouse, edition.year): adoptions}, PARTITIONS)
+                           adoptions_table(warehouse, edition.year): adoptions}, PARTITIONS,
+                   gather)
     if edition.publish_views:
         if enrolment is not None:
             publish_table(enrolment, "enrolment")
@@ -253,7 +258,7 @@ def build_from_csv(
     build_edition(
         spark, read_registry_csv(spark, paths[DATASET_REGISTRY], listing, multiline),
         read_adoptions_csv(spark, paths[DATASET_ADOPTIONS], year, listing, multiline),
-        listing, fixes, warehouse, edition)
+        listing, fixes, warehouse, edition, gather=False)
     return stored_adoptions(spark, warehouse, year).drop("published_at")
 
 

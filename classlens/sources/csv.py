@@ -18,6 +18,7 @@ An extract may also be a folder of that name with part files, which are read in
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +78,18 @@ def scan_csv(
     check_header: bool = False,
 ) -> DataFrame:
     """Read extract files (see ``read_csv``), keeping the name of each row's file, or of the
-    folder that holds its parts, in ``source_file``."""
-    df = read_csv(spark, paths, schema, multiline, encoding, check_header)
+    folder that holds its parts, in ``source_file``.
+
+    Each extract is a scan of its own, so no task reads rows of two extracts, and a table
+    partitioned by ``source_file`` can be written without a shuffle.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    scans = [read_csv(spark, path, schema, multiline, encoding, check_header)
+             for path in paths or [[]]]
+    return reduce(DataFrame.unionByName, map(_with_source_file, scans))
+
+
+def _with_source_file(df: DataFrame) -> DataFrame:
     name = F.col("_metadata.file_name")
     folder = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2))
     return df.withColumn("source_file", F.when(name.startswith("part-"), folder).otherwise(name))

@@ -57,15 +57,20 @@ def write_version(
 
 
 def write_versions(
-    spark: SparkSession, rows: dict[str, DataFrame], partition_by: Sequence[str] = ()
+    spark: SparkSession, rows: dict[str, DataFrame], partition_by: Sequence[str] = (),
+    gather: bool = True,
 ) -> list[str]:
-    """Write the next version of several tables, and commit them once all are written."""
+    """Write the next version of several tables, and commit them once all are written.
+
+    ``gather=False`` is for rows whose tasks hold few table partitions each: they are written
+    where they are, without the shuffle that brings each partition's rows together.
+    """
     written = []
     for table, df in rows.items():
         found = current(spark, table)
         version = 0 if found is None else found[0] + 1
         path = f"{table}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        writer = by_partition(df, partition_by).write.mode("errorifexists")
+        writer = (by_partition(df, partition_by) if gather else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

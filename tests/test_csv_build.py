@@ -13,6 +13,7 @@ import os
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,6 +165,39 @@ def test_one_call_builds_an_edition_from_a_folder(spark, tmp_path):
         ("S3", "§", "C", "PARITARIA", "")}
 
 
+def test_extracts_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
+    land_small_edition(tmp_path / "csv")
+    wh, plans = str(tmp_path / "wh"), {}
+    write = DataFrameWriter.parquet
+
+    def noting_the_plan(self, path, *args, **kwargs):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    rows = editions.build_from_csv(spark, str(tmp_path / "csv"), wh, 202425)
+    assert rows.count() == 2
+    for table in (editions.registry_table(wh, 202425), editions.adoptions_table(wh, 202425)):
+        plan = plans[current(spark, table)[1]]
+        assert "FileScan csv" in plan and "REBALANCE" not in plan and "SortMergeJoin" not in plan
+
+
+def test_a_task_reads_rows_of_one_extract(spark, tmp_path):
+    names = ["a.csv", "b.csv", "c.csv"]
+    for name in names:
+        # Made up for the test.
+        lines = [",".join(ADOPTION_FIELDS), "S1,1,A,EE,T,X,1,,t,,U,P,,Si,Si,No"]
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        rows = read_adoptions_csv(spark, [str(tmp_path / name) for name in names], 202425)
+        read = rows.select(F.spark_partition_id().alias("task"), "source_file").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(r.source_file for r in read) == names
+    assert len({r.task for r in read}) == len(names)
+
+
 @pytest.mark.parametrize("name,line", [
     ("north.csv", "SI,202425,NORD,R,P,I2,S9,B,,00100,M1,ROMA,SCUOLA PRIMARIA,,"),
     ("north.csv", "SI,202425,NORD,R,P,I2,S9,B,,00100,M1,ROMA,SCUOLA PRIMARIA,,,,more"),
